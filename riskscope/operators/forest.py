@@ -98,8 +98,9 @@ def assembly_stages(params: ForestParams, sizes: dict[str, int],
             exprs = ", ".join(f"(`{_idx(c)}` + 0.0) AS `{_ordinal(c)}`" for c in wide)
             stages.append(SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__"))
         inputs = [_ordinal(c) if c in wide else _idx(c) for c in cats]
+    # A model that keeps unseen values also keeps a missing number (as NaN) instead of failing.
     stages.append(VectorAssembler(inputCols=inputs + list(params.numeric), outputCol=FEATURES_COL,
-                                  handleInvalid="error"))
+                                  handleInvalid="keep" if handle_invalid == "keep" else "error"))
     return stages
 
 

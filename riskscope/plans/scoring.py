@@ -198,3 +198,81 @@ def what_if_contrast(spark: SparkSession, source_dir: str, cohort: DataFrame | N
         F.count_if(F.col("goal_reached") == 1).alias("n_rows"))
         .withColumn("effect", F.col("p_goal") - F.col("p_no_goal"))
         .select("subject_id", "option_id", "p_goal", "p_no_goal", "effect", "n_rows"))
+
+
+# ---------------------------------------------------------------------------------------
+# Resumable writers.
+
+
+def _done_subjects(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame | None:
+    try:
+        existing = spark.read.parquet(output_dir)
+    except Exception:  # no committed output yet
+        return None
+    return existing.where(F.col("run_id") == run_id).select("subject_id").distinct()
+
+
+def write_cohort_scores(spark: SparkSession, source_dir: str, output_dir: str, run_id: str,
+                        cohort: DataFrame | None = None, as_of=DEFAULT_AS_OF,
+                        params: ForestParams = ForestParams(), batches: int = 8,
+                        left_out_dir: str | None = None) -> ScoringRun:
+    """Score a cohort held out together and append the rows to ``output_dir`` by run.
+
+    Rows are written in ``batches`` groups of subjects, each its own committed append, under
+    the partition ``run_id``. A rerun with the same run id skips subjects already written,
+    so after a stop it completes the missing subjects without repeating rows. Candidate rows
+    left out for a missing input go to ``left_out_dir`` when given.
+    """
+    tables = load_sources(spark, source_dir)
+    who = cohort if cohort is not None else recently_reported(tables.reports)
+    run = score_cohort(tables, who, as_of, params)
+    if left_out_dir is not None:
+        run.left_out.write.mode("overwrite").parquet(left_out_dir)
+    pending = run.predictions
+    done = _done_subjects(spark, output_dir, run_id)
+    if done is not None:
+        pending = pending.join(done, "subject_id", "left_anti")
+    pending = pending.withColumn("_batch", F.pmod(F.xxhash64("subject_id"), F.lit(batches)))
+    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    for b in range(batches):
+        (pending.where(F.col("_batch") == b).drop("_batch")
+         .withColumn("run_id", F.lit(run_id))
+         .write.mode("append").partitionBy("run_id").parquet(output_dir))
+    pending.unpersist()
+    return run
+
+
+def write_every_subject_scores(spark: SparkSession, source_dir: str, output_dir: str,
+                               run_id: str, subjects: DataFrame | None = None,
+                               as_of=DEFAULT_AS_OF, params: ForestParams = ForestParams(),
+                               concurrency: int = 2) -> int:
+    """Score each subject with a forest trained without only that subject; resumable.
+
+    One forest per subject is the definition of this job, so its cost is one training run
+    per subject; ``concurrency`` runs several subjects' jobs at once on the cluster. Each
+    subject's rows are one committed append under ``run_id``; a rerun skips written subjects.
+    Returns the number of subjects scored in this call.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from riskscope.operators.profiles import subjects_with_candidates
+    from riskscope.plans.cohorts import single_subject
+
+    tables = load_sources(spark, source_dir)
+    todo = subjects if subjects is not None else subjects_with_candidates(
+        tables.subjects, tables.reports, tables.cases, tables.area_scores,
+        tables.intervention_options)
+    done = _done_subjects(spark, output_dir, run_id)
+    if done is not None:
+        todo = todo.join(done, "subject_id", "left_anti")
+    # The id list (not the data) drives one training run per subject.
+    ids = sorted(r.subject_id for r in todo.select("subject_id").distinct().collect())
+
+    def one(subject_id: int) -> None:
+        run = score_cohort(tables, single_subject(spark, subject_id), as_of, params)
+        (run.predictions.withColumn("run_id", F.lit(run_id)).coalesce(1)
+         .write.mode("append").partitionBy("run_id").parquet(output_dir))
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        list(pool.map(one, ids))
+    return len(ids)

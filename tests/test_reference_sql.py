@@ -44,3 +44,9 @@ CASES = [
 def test_job_matches_reference_sql(spark, tiny_dir, odd_dir, job, sql, which):
     source = tiny_dir if which == "tiny" else odd_dir
     assert_same_rows(job(spark, source), duck(source), sql)
+
+
+def test_daily_reports_late_cut_matches_sql(spark, tiny_dir):
+    from riskscope.plans import groups
+    assert_same_rows(groups.daily_reports_late_cut(spark, tiny_dir), duck(tiny_dir),
+                     groups.DAILY_REPORTS_LATE_CUT_SQL)
