@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,15 +35,24 @@ def read_history_csv(spark: SparkSession, path: str, schema: T.StructType = OUTC
     file_schema = T.StructType([by_name[n] for n in names]
                                + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     df = (spark.read.schema(file_schema).option("header", "true").option("mode", "PERMISSIVE")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path))
-    missing = [f for f in schema.fields if f.name not in names]
     return df.select(*[F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
                        for f in schema.fields], CORRUPT_COLUMN)
 
 
 def count_unparsed_lines(rows: DataFrame) -> int:
+    """Lines kept only as text because they did not parse.
+
+    Spark answers questions about the corrupt-record column only over parsed rows, so the
+    rows are persisted (memory, then disk) once; later use of ``rows`` reads that copy.
+    """
+    rows.persist(StorageLevel.MEMORY_AND_DISK)
     return rows.where(F.col(CORRUPT_COLUMN).isNotNull()).count()
 
 
 def write_history_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Write CSV with a header, keeping leading and trailing spaces (Spark trims by default)."""
+    (df.write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+     .csv(path))
