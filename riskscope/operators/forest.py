@@ -51,6 +51,10 @@ class ForestParams:
     max_category_values: int = 1_000_000
     nominal_max_values: int = 1024
     min_bins: int = 32
+    # Split statistics gathered per pass (per task); more memory means fewer passes.
+    max_memory_mb: int = 1024
+    # Keep each row's node ids between passes; pays off for deep trees. None: depth > 5.
+    cache_node_ids: bool | None = None
     extra: dict = field(default_factory=dict)
 
     def __post_init__(self):
@@ -142,10 +146,12 @@ def fit_encoder(table: DataFrame, params: ForestParams, handle_invalid: str = "e
 
 def forest_estimator(params: ForestParams, max_arity: int) -> RandomForestClassifier:
     bins = max(params.min_bins, max_arity) if params.encoding == "nominal" else params.min_bins
+    cache = params.cache_node_ids if params.cache_node_ids is not None else params.max_depth > 5
+    settings = {"maxMemoryInMB": params.max_memory_mb, "cacheNodeIds": cache, **params.extra}
     return RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol=LABEL_COL, numTrees=params.num_trees,
         maxDepth=params.max_depth, impurity=params.impurity, maxBins=bins, seed=params.seed,
-        **params.extra)
+        **settings)
 
 
 def train_forest(encoder: PipelineModel, encoded_train: DataFrame,
@@ -153,12 +159,19 @@ def train_forest(encoder: PipelineModel, encoded_train: DataFrame,
     sizes = vocabulary_sizes(encoder, params)
     spare = 1 if category_indexer(encoder).getHandleInvalid() == "keep" else 0
     nominal = [n + spare for n in sizes.values() if n <= params.nominal_max_values]
-    rows = encoded_train.select(FEATURES_COL, LABEL_COL)
-    # Training passes are CPU-bound per row: spread a small input over the cluster's cores.
+    rows = spread(encoded_train.select(FEATURES_COL, LABEL_COL))
+    return forest_estimator(params, max(nominal, default=1)).fit(rows)
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Training passes are CPU-bound per row: spread a small input over the cluster's cores.
+
+    An input that already has enough partitions (any large one) is left as it is.
+    """
     target = rows.sparkSession.sparkContext.defaultParallelism * 2
     if rows.rdd.getNumPartitions() < target:
-        rows = rows.repartition(target)
-    return forest_estimator(params, max(nominal, default=1)).fit(rows)
+        return rows.repartition(target)
+    return rows
 
 
 @dataclass
