@@ -1,34 +1,36 @@
 """The outcome model: category indexing, feature assembly and a random forest (MLlib).
 
-Eight categorical inputs are indexed by frequency (most frequent value 0, ties by text)
-with one multi-column ``StringIndexer``, assembled with the two numeric inputs, and fed to
-``RandomForestClassifier`` (200 trees, depth 5, Gini by default).
-
-Two encodings are offered. ``nominal`` (the default) hands the forest each category index
-as one feature. A column whose vocabulary has at most ``nominal_max_values`` values is a
-nominal feature: trees split it on sets of values. A larger vocabulary (the score parent is
-a case id, so it has as many values as there are cases) enters as its frequency index, an
-ordered feature: every exact value keeps its own index, and trees split on index ranges.
-MLlib keeps split statistics for every value of a nominal feature in every node of every
-tree, so an unbounded nominal vocabulary would make each training pass shuffle
-nodes x values statistics. ``one_hot`` expands each index to one 0/1 slot per value
-(``OneHotEncoder`` keeping the last category), the literal vector layout of
-:func:`riskscope.operators.encoding.feature_slots`. The forest's per-row training state is
-dense in the number of features, so one-hot encoding the score parent multiplies training
-memory by the number of cases; use it only on small tables.
-
-The vocabulary of every column is held by the fitted indexer (on the driver and broadcast
-to tasks), so its size is checked against ``max_category_values`` before training.
+Eight categorical inputs are indexed by frequency (most frequent value 0, ties by value
+text), assembled with the two numeric inputs, and fed to ``RandomForestClassifier``
+(200 trees, depth 5, Gini by default).
+
+With the default ``nominal`` encoding each categorical input is one feature:
+
+* A column whose vocabulary has at most ``nominal_max_values`` values is indexed by MLlib's
+  ``StringIndexer`` and is a nominal feature: trees split it on sets of values. MLlib keeps
+  split statistics for every value of a nominal feature in every node, so only bounded
+  vocabularies are nominal, and only they are held by the fitted indexer (on the driver and
+  broadcast to tasks).
+* A wider column (the score parent is a case id, so it has as many values as there are
+  cases) gets the same frequency index from a distributed ranking
+  (:func:`riskscope.operators.encoding.category_index`), joined onto the rows. Its index
+  enters as an ordered feature: every exact value keeps its own index and trees split on
+  index ranges. Nothing about it grows on the driver.
+
+``one_hot`` expands every index to one 0/1 slot per value (``OneHotEncoder`` keeping the last
+category), the literal layout of :func:`riskscope.operators.encoding.feature_slots`. The
+forest's per-row training state is dense in the number of features, so this is for small
+tables only; all vocabularies then sit in the indexer, and their size is checked.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StringIndexer, StringIndexerModel,
-                                VectorAssembler)
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,10 @@ class ForestParams:
     encoding: str = "nominal"
     categorical: tuple[str, ...] = CATEGORICAL_INPUTS
     numeric: tuple[str, ...] = NUMERIC_INPUTS
-    max_category_values: int = 1_000_000
+    # Largest vocabulary treated as a nominal feature (and held by the fitted indexer).
     nominal_max_values: int = 1024
+    # Largest vocabulary the one-hot encoding accepts (every value is a vector slot).
+    max_category_values: int = 1_000_000
     min_bins: int = 32
     # Split statistics gathered per pass (per task); more memory means fewer passes.
     max_memory_mb: int = 1024
@@ -70,78 +74,102 @@ def _vec(c: str) -> str:
     return f"{c}_vec"
 
 
-def category_indexer_estimator(params: ForestParams, handle_invalid: str = "error") -> StringIndexer:
-    """One multi-column indexer: most frequent value 0, ties by value text.
+def _ord(c: str) -> str:
+    return f"{c}_ord"
+
+
+def vocabulary_counts(table: DataFrame, columns) -> dict[str, int]:
+    """Distinct non-NULL values per column, in one aggregation (a few numbers collected)."""
+    from riskscope.operators.encoding import category_counts
+    sizes = dict.fromkeys(columns, 0)
+    for r in (category_counts(table, columns).groupBy("column_name")
+              .agg(F.count(F.lit(1)).alias("n")).collect()):
+        sizes[r.column_name] = int(r.n)
+    return sizes
+
 
-    ``handle_invalid='keep'`` gives category values unseen when fitting one shared spare
-    index, which a saved model needs to score new subjects.
+@dataclass
+class Encoder:
+    """Fitted encoding: indexer/assembler/label stages plus the index table of wide columns.
+
+    ``wide_index`` holds (column_name, value, idx) for columns indexed by the distributed
+    ranking; a value not in it (new in scoring) gets the spare index ``wide_sizes[c]``.
     """
-    cats = list(params.categorical)
-    return StringIndexer(inputCols=cats, outputCols=[_idx(c) for c in cats],
-                         stringOrderType="frequencyDesc", handleInvalid=handle_invalid)
 
+    pipeline: PipelineModel
+    wide_index: DataFrame | None
+    wide_sizes: dict[str, int]
+    narrow_sizes: dict[str, int]
+    spare: bool
+
+    @property
+    def labels(self) -> list[str]:
+        return list(self.pipeline.stages[-1].labels)
+
+    @property
+    def max_nominal_arity(self) -> int:
+        return max([n + (1 if self.spare else 0) for n in self.narrow_sizes.values()], default=1)
+
+    def add_wide_indexes(self, rows: DataFrame) -> DataFrame:
+        for c, size in self.wide_sizes.items():
+            vocab = self.wide_index.where(F.col("column_name") == c).select(
+                F.col("value").alias(f"_{c}_value"), F.col("idx").alias(f"_{c}_i"))
+            rows = (rows.join(vocab, F.col(c).cast("string") == F.col(f"_{c}_value"), "left")
+                    .withColumn(_ord(c), F.coalesce(F.col(f"_{c}_i"), F.lit(size)).cast("double"))
+                    .drop(f"_{c}_value", f"_{c}_i"))
+        return rows
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(self.add_wide_indexes(rows))
 
-def _ordinal(c: str) -> str:
-    return f"{c}_ord"
 
+def fit_encoder(table: DataFrame, params: ForestParams, handle_invalid: str = "error") -> Encoder:
+    """Fit the encoding on ``table``.
 
-def assembly_stages(params: ForestParams, sizes: dict[str, int],
-                    handle_invalid: str = "error") -> list:
-    """Stages after the indexer: optional one-hot or ordinal conversion, then the assembler."""
+    ``handle_invalid='keep'`` gives values unseen when fitting one shared spare index (and a
+    missing number NaN), which a saved model needs to score new subjects.
+    """
+    from riskscope.operators.encoding import category_index
     cats = list(params.categorical)
+    sizes = vocabulary_counts(table, cats)
+    if params.encoding == "one_hot":
+        too_big = {c: n for c, n in sizes.items() if n > params.max_category_values}
+        if too_big:
+            raise ValueError(f"one-hot inputs with more than {params.max_category_values} "
+                             f"values: {too_big}; use the nominal encoding")
+        wide = []
+    else:
+        wide = [c for c in cats if sizes[c] > params.nominal_max_values]
+    narrow = [c for c in cats if c not in wide]
+    wide_index = None
+    if wide:
+        wide_index = category_index(table, tuple(wide)).select("column_name", "value", "idx")
+        wide_index = wide_index.persist(StorageLevel.MEMORY_AND_DISK)
     stages: list = []
+    if narrow:
+        stages.append(StringIndexer(inputCols=narrow, outputCols=[_idx(c) for c in narrow],
+                                    stringOrderType="frequencyDesc",
+                                    handleInvalid=handle_invalid).fit(table))
     if params.encoding == "one_hot":
+        # The indexer already maps unseen values to its spare index, a known category here;
+        # the encoder's own "keep" would add a second spare slot.
         stages.append(OneHotEncoder(inputCols=[_idx(c) for c in cats],
-                                    outputCols=[_vec(c) for c in cats], dropLast=False,
-                                    handleInvalid="keep" if handle_invalid == "keep" else "error"))
+                                    outputCols=[_vec(c) for c in cats], dropLast=False
+                                    ).fit(stages[0].transform(table.limit(0))))
         inputs = [_vec(c) for c in cats]
     else:
-        wide = [c for c in cats if sizes[c] > params.nominal_max_values]
-        if wide:
-            # An arithmetic copy of the index carries no nominal metadata: an ordered input.
-            exprs = ", ".join(f"(`{_idx(c)}` + 0.0) AS `{_ordinal(c)}`" for c in wide)
-            stages.append(SQLTransformer(statement=f"SELECT *, {exprs} FROM __THIS__"))
-        inputs = [_ordinal(c) if c in wide else _idx(c) for c in cats]
-    # A model that keeps unseen values also keeps a missing number (as NaN) instead of failing.
+        inputs = [_ord(c) if c in wide else _idx(c) for c in cats]
     stages.append(VectorAssembler(inputCols=inputs + list(params.numeric), outputCol=FEATURES_COL,
                                   handleInvalid="keep" if handle_invalid == "keep" else "error"))
-    return stages
+    stages.append(StringIndexer(inputCol="reoffended", outputCol=LABEL_COL,
+                                stringOrderType="frequencyDesc", handleInvalid="error").fit(table))
+    return Encoder(PipelineModel(stages=stages), wide_index,
+                   {c: sizes[c] for c in wide}, {c: sizes[c] for c in narrow},
+                   handle_invalid == "keep")
 
 
-def label_indexer() -> StringIndexer:
-    return StringIndexer(inputCol="reoffended", outputCol=LABEL_COL,
-                         stringOrderType="frequencyDesc", handleInvalid="error")
-
-
-def category_indexer(encoder: PipelineModel) -> StringIndexerModel:
-    return encoder.stages[0]
-
-
-def label_names(encoder: PipelineModel) -> list[str]:
-    return list(encoder.stages[-1].labels)
-
-
-def vocabulary_sizes(encoder: PipelineModel | StringIndexerModel, params: ForestParams) -> dict[str, int]:
-    indexer = encoder if isinstance(encoder, StringIndexerModel) else category_indexer(encoder)
-    sizes = [len(v) for v in indexer.labelsArray]
-    return dict(zip(params.categorical, sizes))
-
-
-def check_vocabulary(sizes: dict[str, int], params: ForestParams) -> None:
-    too_big = {c: n for c, n in sizes.items() if n > params.max_category_values}
-    if too_big:
-        raise ValueError(
-            f"categorical inputs with more than {params.max_category_values} values: {too_big}; "
-            "leave them out of ForestParams.categorical or raise max_category_values")
-
-
-def fit_encoder(table: DataFrame, params: ForestParams, handle_invalid: str = "error") -> PipelineModel:
-    """Fit indexer and label indexer on ``table``; the vocabulary size is checked first."""
-    indexer = category_indexer_estimator(params, handle_invalid).fit(table)
-    sizes = vocabulary_sizes(indexer, params)
-    check_vocabulary(sizes, params)
-    labels = label_indexer().fit(table)
-    return PipelineModel(stages=[indexer, *assembly_stages(params, sizes, handle_invalid), labels])
+def label_names(encoder: Encoder) -> list[str]:
+    return encoder.labels
 
 
 def forest_estimator(params: ForestParams, max_arity: int) -> RandomForestClassifier:
@@ -154,15 +182,6 @@ def forest_estimator(params: ForestParams, max_arity: int) -> RandomForestClassi
         **settings)
 
 
-def train_forest(encoder: PipelineModel, encoded_train: DataFrame,
-                 params: ForestParams) -> RandomForestClassificationModel:
-    sizes = vocabulary_sizes(encoder, params)
-    spare = 1 if category_indexer(encoder).getHandleInvalid() == "keep" else 0
-    nominal = [n + spare for n in sizes.values() if n <= params.nominal_max_values]
-    rows = spread(encoded_train.select(FEATURES_COL, LABEL_COL))
-    return forest_estimator(params, max(nominal, default=1)).fit(rows)
-
-
 def spread(rows: DataFrame) -> DataFrame:
     """Training passes are CPU-bound per row: spread a small input over the cluster's cores.
 
@@ -174,34 +193,63 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def train_forest(encoder: Encoder, encoded_train: DataFrame,
+                 params: ForestParams) -> RandomForestClassificationModel:
+    rows = spread(encoded_train.select(FEATURES_COL, LABEL_COL))
+    return forest_estimator(params, encoder.max_nominal_arity).fit(rows)
+
+
 @dataclass
 class OutcomeModel:
-    """A fitted encoder and forest, saved and loaded as one MLlib ``PipelineModel``."""
+    """A fitted encoder and forest.
 
-    pipeline: PipelineModel
-
-    @property
-    def encoder(self) -> PipelineModel:
-        return PipelineModel(stages=self.pipeline.stages[:-1])
+    Saved as a folder: ``pipeline`` (the MLlib stages and the forest, one ``PipelineModel``),
+    ``wide_index`` (the index table of wide columns, Parquet) and ``wide_sizes``.
+    """
 
-    @property
-    def forest(self) -> RandomForestClassificationModel:
-        return self.pipeline.stages[-1]
+    encoder: Encoder
+    forest: RandomForestClassificationModel
 
     @property
     def labels(self) -> list[str]:
-        return list(self.pipeline.stages[-2].labels)
+        return self.encoder.labels
 
     def save(self, path: str) -> None:
-        self.pipeline.write().overwrite().save(path)
+        stages = list(self.encoder.pipeline.stages) + [self.forest]
+        PipelineModel(stages=stages).write().overwrite().save(f"{path}/pipeline")
+        session = self._session()
+        sizes = [(c, n) for c, n in self.encoder.wide_sizes.items()]
+        narrow = [(c, n) for c, n in self.encoder.narrow_sizes.items()]
+        session.createDataFrame(
+            [(c, n, True) for c, n in sizes] + [(c, n, False) for c, n in narrow]
+            + [("__spare__", int(self.encoder.spare), False)],
+            "column_name string, size long, wide boolean",
+        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/sizes")
+        if self.encoder.wide_index is not None:
+            self.encoder.wide_index.write.mode("overwrite").parquet(f"{path}/wide_index")
+
+    def _session(self):
+        from pyspark.sql import SparkSession
+        return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
 
     @classmethod
     def load(cls, path: str) -> "OutcomeModel":
-        return cls(PipelineModel.load(path))
+        from pyspark.sql import SparkSession
+        spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        loaded = PipelineModel.load(f"{path}/pipeline")
+        rows = spark.read.parquet(f"{path}/sizes").collect()
+        wide = {r.column_name: int(r.size) for r in rows if r.wide}
+        narrow = {r.column_name: int(r.size) for r in rows
+                  if not r.wide and r.column_name != "__spare__"}
+        spare = any(r.column_name == "__spare__" and r.size == 1 for r in rows)
+        wide_index = spark.read.parquet(f"{path}/wide_index") if wide else None
+        encoder = Encoder(PipelineModel(stages=loaded.stages[:-1]), wide_index, wide, narrow, spare)
+        return cls(encoder, loaded.stages[-1])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append p_no, p_reoffend (= P('Ja')) and predicted_label to model rows."""
-        return with_outcome_probabilities(self.pipeline.transform(rows), self.labels)
+        return with_outcome_probabilities(self.forest.transform(self.encoder.transform(rows)),
+                                          self.labels)
 
 
 def fit_outcome_model(table: DataFrame, train: DataFrame, params: ForestParams,
@@ -209,7 +257,7 @@ def fit_outcome_model(table: DataFrame, train: DataFrame, params: ForestParams,
     """Fit the encoder on ``table`` (so every scored value is known) and the forest on ``train``."""
     encoder = fit_encoder(table, params, handle_invalid)
     forest = train_forest(encoder, encoder.transform(train), params)
-    return OutcomeModel(PipelineModel(stages=list(encoder.stages) + [forest]))
+    return OutcomeModel(encoder, forest)
 
 
 def _class_probability(labels: list[str], name: str):
@@ -231,9 +279,9 @@ def column_importances(model: OutcomeModel, params: ForestParams) -> list[tuple[
     """Forest importance summed over each input column's slots, normalised to sum 1."""
     imp = model.forest.featureImportances.toArray()
     if params.encoding == "one_hot":
-        widths = [len(v) for v in model.pipeline.stages[0].labelsArray]
-        if model.pipeline.stages[0].getHandleInvalid() == "keep":
-            widths = [w + 1 for w in widths]
+        indexer: StringIndexerModel = model.encoder.pipeline.stages[0]
+        extra = 1 if model.encoder.spare else 0
+        widths = [len(v) + extra for v in indexer.labelsArray]
     else:
         widths = [1] * len(params.categorical)
     widths += [1] * len(params.numeric)

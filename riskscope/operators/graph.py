@@ -12,6 +12,7 @@ lineage stays short and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,20 +31,23 @@ def case_star_links(memberships: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, label): label is the smallest node id of the node's connected component."""
     checkpoint_root(nodes.sparkSession)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct()
-    labels = labels.checkpoint()
+    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(max_rounds):
         neighbour_min = (links.join(labels.withColumnRenamed("node", "dst"), "dst")
                          .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nl")))
         stepped = (labels.join(neighbour_min, "node", "left")
-                   .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
+                   .select("node", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("_nl", "label")).alias("label")))
         parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("_pl"))
         jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("_pl", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+                  .select("node", "_old",
+                          F.least("label", F.coalesce("_pl", "label")).alias("label"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        # Written once to the shared folder from the kept copy: short lineage for the next round.
+        next_labels = jumped.select("node", "label").checkpoint()
+        jumped.unpersist()
+        labels = next_labels
         if changed == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

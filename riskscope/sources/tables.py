@@ -20,6 +20,11 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def name_and_type(df: DataFrame, names, schema) -> DataFrame:
+    """Name a result set's columns by position, then cast them to the declared types."""
+    return conform(df.toDF(*names), schema)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     schema = SOURCE_SCHEMAS[name]
     return conform(spark.read.parquet(table_path(source_dir, name)), schema)

@@ -155,3 +155,28 @@ def test_every_subject_writer(spark, tiny_dir, scratch_dir):
     assert again == 1  # the unknown id wrote no rows, so it is still pending
     single = scoring.score_cohort(tables, who, "2025-02-28", FAST).predictions.count()
     assert written.count() == single
+
+
+def test_one_hot_layout_matches_slot_table(spark, tiny_dir):
+    from riskscope.operators.encoding import category_index, feature_slots
+    from riskscope.operators.history import usable_history
+    from riskscope.plans.scoring import history_model_rows
+    history = usable_history(load_sources(spark, tiny_dir).outcome_history)
+    rows = history_model_rows(history, "2025-02-28")
+    params = ForestParams(num_trees=5, encoding="one_hot")
+    model = fit_outcome_model(rows, rows, params)
+    width = feature_slots(category_index(history)).count()
+    assert model.forest.numFeatures == width
+    assert model.score(rows).count() == rows.count()
+
+
+def test_json_rows_match_to_json(spark):
+    from pyspark.ml.linalg import Vectors, VectorUDT
+    from pyspark.sql import types as T
+
+    from riskscope.sources.json import json_rows
+    schema = T.StructType([T.StructField("option_id", T.IntegerType()),
+                           T.StructField("probability", VectorUDT()),
+                           T.StructField("prediction", T.DoubleType())])
+    df = spark.createDataFrame([(3, Vectors.dense([0.25, 0.75]), 1.0)], schema)
+    assert json_rows(df).first().json == df.toJSON().first()
