@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from riskscope.functions.dates import age_in_years
 from riskscope.operators.ranking import number_within_groups
+from riskscope.session import checkpoint_root
 from riskscope.schema import CATEGORICAL_INPUTS, LABEL_NO, LABEL_YES, NUMERIC_INPUTS
 
 
@@ -92,8 +93,10 @@ def feature_vectors(history: DataFrame, as_of: dt.date | str | None,
     Each categorical column is joined to its slice of the slot table (small slices are
     broadcast by adaptive execution; a large one, such as case ids, is shuffled).
     """
+    checkpoint_root(history.sparkSession)
     index = category_index(history, columns)
-    slots = feature_slots(index, columns)
+    # Used by ten joins below: written once to the shared folder instead of re-ranked per join.
+    slots = feature_slots(index, columns).checkpoint()
     labels = label_index(history).select(F.col("label").alias("reoffended"),
                                          F.col("idx").alias("label_idx"))
     rows = history.withColumn("age", age_in_years("birth_date", as_of))
