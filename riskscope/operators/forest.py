@@ -6,13 +6,14 @@ text), assembled with the two numeric inputs, and fed to ``RandomForestClassifie
 
 With the default ``nominal`` encoding each categorical input is one feature:
 
-* A column whose vocabulary has at most ``nominal_max_values`` values is indexed by MLlib's
-  ``StringIndexer`` and is a nominal feature: trees split it on sets of values. MLlib keeps
-  split statistics for every value of a nominal feature in every node, so only bounded
-  vocabularies are nominal, and only they are held by the fitted indexer (on the driver and
-  broadcast to tasks).
-* A wider column (the score parent is a case id, so it has as many values as there are
-  cases) gets the same frequency index from a distributed ranking
+* A column whose vocabulary has at most ``nominal_max_values`` values (64) is indexed by
+  MLlib's ``StringIndexer`` and is a nominal feature: trees split it on sets of values.
+  MLlib sizes the bins of every feature by the largest nominal vocabulary and keeps split
+  statistics for every bin in every node, so only short code lists are nominal, and only
+  they are held by the fitted indexer (on the driver and broadcast to tasks).
+* A wider column (residence codes, free-text classifications, and the score parent, a case
+  id with as many values as there are cases) gets the same frequency index from a
+  distributed ranking
   (:func:`riskscope.operators.encoding.category_index`), joined onto the rows. Its index
   enters as an ordered feature: every exact value keeps its own index and trees split on
   index ranges. Nothing about it grows on the driver.
@@ -50,8 +51,11 @@ class ForestParams:
     encoding: str = "nominal"
     categorical: tuple[str, ...] = CATEGORICAL_INPUTS
     numeric: tuple[str, ...] = NUMERIC_INPUTS
-    # Largest vocabulary treated as a nominal feature (and held by the fitted indexer).
-    nominal_max_values: int = 1024
+    # Largest vocabulary treated as a nominal feature (and held by the fitted indexer). The
+    # forest's bins, and so every node's split statistics, grow with the largest nominal
+    # vocabulary; fixed code lists (options, gender, marital status, theme, score) fit, while
+    # residence codes and free-text classifications enter as ordered exact-value indexes.
+    nominal_max_values: int = 64
     # Largest vocabulary the one-hot encoding accepts (every value is a vector slot).
     max_category_values: int = 1_000_000
     min_bins: int = 32
@@ -182,21 +186,38 @@ def forest_estimator(params: ForestParams, max_arity: int) -> RandomForestClassi
         **settings)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Training passes are CPU-bound per row: spread a small input over the cluster's cores.
+def spread(rows: DataFrame, balance: bool = False) -> DataFrame:
+    """Spread rows over the cluster's cores for CPU-bound passes.
 
-    An input that already has enough partitions (any large one) is left as it is.
+    Without ``balance`` only an input with fewer partitions than twice the default
+    parallelism is repartitioned. With it the rows are always dealt round-robin (keeping
+    the partition count if larger): a union of one large unsplit file with many small
+    partitions has enough partitions but nearly all rows in one, and every forest pass
+    would wait on that one task.
     """
     target = rows.sparkSession.sparkContext.defaultParallelism * 2
-    if rows.rdd.getNumPartitions() < target:
+    current = rows.rdd.getNumPartitions()
+    if balance:
+        return rows.repartition(max(current, target))
+    if current < target:
         return rows.repartition(target)
     return rows
 
 
 def train_forest(encoder: Encoder, encoded_train: DataFrame,
                  params: ForestParams) -> RandomForestClassificationModel:
-    rows = spread(encoded_train.select(FEATURES_COL, LABEL_COL))
-    return forest_estimator(params, encoder.max_nominal_arity).fit(rows)
+    """Fit the forest on encoded rows.
+
+    The vectors are dealt evenly over the tasks and kept in memory, then disk, for the
+    forest's first passes (row count, split candidates, binning), so the encoding joins run
+    once; released after.
+    """
+    rows = spread(encoded_train.select(FEATURES_COL, LABEL_COL), balance=True).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return forest_estimator(params, encoder.max_nominal_arity).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 @dataclass

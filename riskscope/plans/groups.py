@@ -19,6 +19,16 @@ FROM flagged WHERE NOT late GROUP BY 1
 """
 
 
+LATE_REPORTS_SQL = """
+WITH arrivals AS (SELECT loaded_at, max(reported_at) AS m FROM reports GROUP BY loaded_at),
+seen AS (SELECT loaded_at, max(m) OVER (ORDER BY loaded_at
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen_max FROM arrivals)
+SELECT r.report_id, r.subject_id, r.case_id, r.reported_at, r.loaded_at
+FROM reports r JOIN seen s ON s.loaded_at = r.loaded_at
+WHERE r.reported_at < s.seen_max - INTERVAL 30 DAY
+"""
+
+
 def co_reported_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each subject's group (smallest linked subject id) and the group's size."""
     t = load_sources(spark, source_dir)
@@ -35,4 +45,5 @@ def daily_reports_late_cut(spark: SparkSession, source_dir: str,
 def late_reports(spark: SparkSession, source_dir: str, max_delay_days: int = 30) -> DataFrame:
     """The quarantined late report rows."""
     flagged = flag_late_reports(load_sources(spark, source_dir).reports, max_delay_days)
-    return flagged.where("late").drop("late")
+    return flagged.where("late").select("report_id", "subject_id", "case_id", "reported_at",
+                                        "loaded_at")

@@ -18,10 +18,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskscope.operators.forest import ForestParams, OutcomeModel, fit_outcome_model
+from riskscope.operators.forest import ForestParams, OutcomeModel, fit_outcome_model, spread
 from riskscope.operators.history import history_with_age, usable_history
 from riskscope.operators.model_table import (
     complete_features, flag_cohort, flagged_scoring_side, flagged_split_counts,
@@ -136,7 +136,7 @@ def forest_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     """Forest fitted on all usable history, scoring every usable history row."""
     tables = load_sources(spark, source_dir)
     rows = history_model_rows(usable_history(tables.outcome_history), as_of)
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     model = fit_outcome_model(rows, rows, params)
     return model.score(rows).select("subject_id", "case_id", "option_id", "goal_reached",
                                     "reoffended", "p_reoffend", "predicted_label")
@@ -144,7 +144,6 @@ def forest_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
 
 def option_risk_ranking_from(predictions: DataFrame) -> DataFrame:
     """Per (subject, option): mean P('Ja') over candidate rows, ranked within the subject."""
-    from pyspark.sql import Window
     per_pair = (predictions.where(F.col("is_candidate"))
                 .groupBy("subject_id", "option_id")
                 .agg(F.avg("p_reoffend").alias("mean_p_reoffend"),
