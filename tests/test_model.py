@@ -180,3 +180,24 @@ def test_json_rows_match_to_json(spark):
                            T.StructField("prediction", T.DoubleType())])
     df = spark.createDataFrame([(3, Vectors.dense([0.25, 0.75]), 1.0)], schema)
     assert json_rows(df).first().json == df.toJSON().first()
+
+
+def test_history_load_writes_every_row_once(spark, tiny_dir, scratch_dir):
+    from riskscope.operators.history import write_history_load
+    raw = load_sources(spark, tiny_dir).outcome_history
+    clean, quarantine = os.path.join(scratch_dir, "clean"), os.path.join(scratch_dir, "quar")
+    write_history_load(raw, clean, quarantine)
+    n_clean = spark.read.parquet(clean).count()
+    reasons = {r.reason: r.n for r in spark.read.parquet(quarantine).groupBy("reason")
+               .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert n_clean + sum(reasons.values()) == raw.count()
+    assert set(reasons) <= {"bad_label", "bad_birth_date", "null_feature"}
+
+
+def test_option_effects_are_observed_minus_expected(spark, tiny_dir):
+    from riskscope.plans.evaluation import option_effects
+    rows = option_effects(spark, tiny_dir, params=FAST).collect()
+    assert rows
+    for r in rows:
+        assert 0.0 <= r.observed_rate <= 1.0 and 0.0 <= r.expected_rate <= 1.0
+        assert r.effect == pytest.approx(r.observed_rate - r.expected_rate)
