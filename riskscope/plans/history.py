@@ -239,13 +239,18 @@ def approx_subjects_per_option(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def approx_category_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Sketch-estimated distinct values of each categorical input, in one pass."""
+    """Sketch-estimated distinct values of each categorical input, in one pass.
+
+    The inputs are unpivoted into (column, value text) cells and sketched per column, so
+    each aggregation buffer holds one sketch rather than one per column.
+    """
     raw = load_sources(spark, source_dir).outcome_history
-    one_row = raw.agg(*[F.approx_count_distinct(c, APPROX_RSD).alias(c) for c in CATEGORICAL_INPUTS])
     cells = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("approx_distinct"))
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
         for c in CATEGORICAL_INPUTS])).alias("cell")
-    return one_row.select(cells).select("cell.column_name", "cell.approx_distinct")
+    return (raw.select(cells).select("cell.column_name", "cell.value")
+            .groupBy("column_name")
+            .agg(F.approx_count_distinct("value", APPROX_RSD).alias("approx_distinct")))
 
 
 # percentile_approx accuracy: rank error at most n / accuracy, i.e. 0.1% of an option's rows.
