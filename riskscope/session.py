@@ -1,4 +1,4 @@
-"""Session helpers: recommended settings and the shared checkpoint folder."""
+"""Session helpers: the shared checkpoint folder and tables kept in it."""
 
 from __future__ import annotations
 
@@ -6,24 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
-
-# Settings the jobs are written for. Adaptive execution re-plans joins from runtime sizes
-# (small sides become broadcasts only after their size is measured) and splits skewed
-# partitions, which matters because one residence code or option can hold a large share
-# of all rows.
-RECOMMENDED_CONF = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.session.timeZone": "UTC",
-}
-
-
-def apply_recommended_conf(spark: SparkSession) -> None:
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
+from pyspark.sql import DataFrame, SparkSession
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
@@ -56,13 +39,18 @@ def scratch_path(spark: SparkSession, *parts: str) -> str:
     return f"{root}/riskscope/{leaf}"
 
 
-def table_path(source_dir: str, name: str) -> str:
-    return f"{source_dir.rstrip('/')}/{name}.parquet"
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The rows of ``df``, computed once, written to the shared folder and read back.
+
+    What builds on them neither repeats the work nor depends on an executor that may be lost.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_path(*parts: str) -> str:
-    head, *rest = parts
-    return "/".join([head.rstrip("/")] + [p.strip("/") for p in rest])
+def table_path(source_dir: str, name: str) -> str:
+    return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def local_path(path: str) -> str:
