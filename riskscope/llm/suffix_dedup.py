@@ -290,8 +290,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, max_bucket: int = MAX_BU
                                         "at int, context binary")
     order = ["anchor", "text_key", "first"]
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Rows without a context need no bucket, so those of a frequent anchor go to many tasks.
+    spread = F.when(F.col("context").isNull(), F.xxhash64("text_key", "first")).otherwise(0)
     spans = (contexts.where("not large or context is null").select(*order, "at", "context")
-             .repartition(tasks, "anchor").sortWithinPartitions(*order)
+             .repartition(tasks, "anchor", spread).sortWithinPartitions(*order)
              .mapInArrow(lambda b: _sorted_buckets(b, length), "text_key binary, start int, end int"))
     if repeated.where("large").limit(1).count():
         named = (contexts.where("large").select(*order, "at", "context")
