@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.llm.tables import read
+from riskscope.session import stored
 
 COMMON_SHARE = 0.004
 MIN_WORDS = 50
@@ -101,8 +102,8 @@ def language_references(docs: DataFrame, common_share: float = COMMON_SHARE) ->
                 yield common()
         yield common()
 
-    vocabulary = {r.word: i for i, r in enumerate(
-        texts.mapInArrow(candidates, "word string").distinct().orderBy("word").collect())}
+    found = texts.mapInArrow(candidates, "word string").distinct().collect()
+    vocabulary = {word: i for i, word in enumerate(sorted(r.word for r in found))}
     size = len(vocabulary)
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,10 +122,9 @@ def language_references(docs: DataFrame, common_share: float = COMMON_SHARE) ->
              pa.array([r.tolist() for r in rows.values()], pa.list_(pa.float64()))],
             ["lang", "counts"])
 
-    sums = (texts.mapInArrow(counts, "lang string, counts array<double>")
-            .select("lang", F.posexplode("counts").alias("at", "n"))
-            .groupBy("lang", "at").agg(F.sum("n").alias("n")).where("n > 0")
-            .select("lang", "at", "n"))
+    sums = stored(texts.mapInArrow(counts, "lang string, counts array<double>")
+                  .select("lang", F.posexplode("counts").alias("at", "n"))
+                  .groupBy("lang", "at").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
     words_of = sums.where(F.col("at") <= size).groupBy("lang").agg(F.sum("n").alias("words"))
     total = words_of.agg(F.sum("words")).first()[0] or 0
     large = [r.lang for r in words_of.where(F.col("words") >= common_share * total)
