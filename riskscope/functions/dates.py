@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 # The two layouts the sources write birth dates in: a timestamp (history export) and a
 # plain date (subject records).
 BIRTH_TEXT_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def parse_birth_text(text: Column | str) -> Column:
-    """DATE from birth-date text in one of the two layouts, surrounding spaces ignored.
+    """DATE from birth-date text in one of the two layouts, surrounding white space ignored.
 
     Anything else (empty text, other layouts, impossible dates, NULL) gives NULL instead of
     failing the job.
     """
-    trimmed = F.trim(F.col(text) if isinstance(text, str) else text)
+    trimmed = F.trim(F.col(text) if isinstance(text, str) else text, F.lit(WHITE_SPACE))
     return F.coalesce(*[
         F.try_to_timestamp(trimmed, F.lit(fmt)).cast("date") for fmt in BIRTH_TEXT_FORMATS
     ])

@@ -1,27 +1,14 @@
-"""The outcome model: category indexing, feature assembly and a random forest (MLlib).
-
-Eight categorical inputs are indexed by frequency (most frequent value 0, ties by value
-text), assembled with the two numeric inputs, and fed to ``RandomForestClassifier``
-(200 trees, depth 5, Gini by default).
-
-With the default ``nominal`` encoding each categorical input is one feature:
-
-* A column whose vocabulary has at most ``nominal_max_values`` values (64) is indexed by
-  MLlib's ``StringIndexer`` and is a nominal feature: trees split it on sets of values.
-  MLlib sizes the bins of every feature by the largest nominal vocabulary and keeps split
-  statistics for every bin in every node, so only short code lists are nominal, and only
-  they are held by the fitted indexer (on the driver and broadcast to tasks).
-* A wider column (residence codes, free-text classifications, and the score parent, a case
-  id with as many values as there are cases) gets the same frequency index from a
-  distributed ranking
-  (:func:`riskscope.operators.encoding.category_index`), joined onto the rows. Its index
-  enters as an ordered feature: every exact value keeps its own index and trees split on
-  index ranges. Nothing about it grows on the driver.
-
-``one_hot`` expands every index to one 0/1 slot per value (``OneHotEncoder`` keeping the last
-category), the literal layout of :func:`riskscope.operators.encoding.feature_slots`. The
-forest's per-row training state is dense in the number of features, so this is for small
-tables only; all vocabularies then sit in the indexer, and their size is checked.
+"""The outcome model: risk encoding of categories, feature assembly and a random forest (MLlib).
+
+Each categorical input becomes one number, whatever its number of values: the share of ``Ja``
+among the training rows with exactly that value, smoothed towards the overall share where
+rows are few. A training row must not see its own label, so subjects are dealt into folds and
+a row's shares come from the other folds. Values unseen in training get the overall share.
+The shares are counted in one aggregation and joined onto the rows; a short list of values is
+broadcast after its size is known, a long one (case ids) is joined by a shuffle.
+
+The shares and the numeric inputs are the features of ``RandomForestClassifier`` (200 trees,
+depth 5, Gini by default). :func:`fit_one_hot` gives the wide layout with a slot per value.
 """
 
 from __future__ import annotations
@@ -29,17 +16,22 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.schema import CATEGORICAL_INPUTS, LABEL_NO, LABEL_YES, NUMERIC_INPUTS
+from riskscope.session import stored
 
 FEATURES_COL = "features"
 LABEL_COL = "label"
+ENCODING_FOLDS = 5
+SMOOTHING_ROWS = 20.0
+MAX_BROADCAST_VALUES = 100_000
+_EVERY_FOLD = -1
 
 
 @dataclass(frozen=True)
@@ -48,185 +40,139 @@ class ForestParams:
     max_depth: int = 5
     impurity: str = "gini"
     seed: int = 42
-    encoding: str = "nominal"
     categorical: tuple[str, ...] = CATEGORICAL_INPUTS
     numeric: tuple[str, ...] = NUMERIC_INPUTS
-    # Largest vocabulary treated as a nominal feature (and held by the fitted indexer). The
-    # forest's bins, and so every node's split statistics, grow with the largest nominal
-    # vocabulary; fixed code lists (options, gender, marital status, theme, score) fit, while
-    # residence codes and free-text classifications enter as ordered exact-value indexes.
-    nominal_max_values: int = 64
-    # Largest vocabulary the one-hot encoding accepts (every value is a vector slot).
-    max_category_values: int = 1_000_000
-    min_bins: int = 32
     # Split statistics gathered per pass (per task); more memory means fewer passes.
     max_memory_mb: int = 1024
     # Keep each row's node ids between passes; pays off for deep trees. None: depth > 5.
     cache_node_ids: bool | None = None
     extra: dict = field(default_factory=dict)
 
-    def __post_init__(self):
-        if self.encoding not in ("nominal", "one_hot"):
-            raise ValueError(f"encoding must be 'nominal' or 'one_hot', not {self.encoding!r}")
-
-
-def _idx(c: str) -> str:
-    return f"{c}_idx"
-
 
-def _vec(c: str) -> str:
-    return f"{c}_vec"
+def _fold() -> Column:
+    return F.pmod(F.xxhash64("subject_id", F.lit("encoding")), F.lit(ENCODING_FOLDS)).cast("int")
 
 
-def _ord(c: str) -> str:
-    return f"{c}_ord"
+def value_risks(train: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """(column_name, value, fold, risk): smoothed share of ``Ja`` per value.
 
-
-def vocabulary_counts(table: DataFrame, columns) -> dict[str, int]:
-    """Distinct non-NULL values per column, in one aggregation (a few numbers collected)."""
-    from riskscope.operators.encoding import category_counts
-    sizes = dict.fromkeys(columns, 0)
-    for r in (category_counts(table, columns).groupBy("column_name")
-              .agg(F.count(F.lit(1)).alias("n")).collect()):
-        sizes[r.column_name] = int(r.n)
-    return sizes
+    Fold -1 counts all rows, fold k all rows but those of fold k. The row with a NULL column
+    name has the overall share.
+    """
+    cells = F.explode(F.array(
+        F.struct(F.lit(None).cast("string").alias("column_name"), F.lit("").alias("value")),
+        *[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+          for c in columns])).alias("cell")
+    yes = (F.col("reoffended") == LABEL_YES).cast("long").alias("yes")
+    counts = stored(
+        train.select(_fold().alias("fold"), yes, cells).where(F.col("cell.value").isNotNull())
+        .groupBy("cell.column_name", "cell.value", "fold")
+        .agg(F.sum("yes").alias("yes"), F.count(F.lit(1)).alias("n")), "risk-counts")
+    overall = counts.where("column_name is null").agg(F.sum("yes") / F.sum("n")).first()[0] or 0.0
+    folds = counts.groupBy("column_name", "value").agg(
+        F.sum("yes").alias("all_yes"), F.sum("n").alias("all_n"),
+        F.collect_list(F.struct("fold", "yes", "n")).alias("folds"))
+    zero = F.lit(0).cast("long")
+    parts = F.concat(F.array(F.struct(F.lit(_EVERY_FOLD).alias("fold"), zero.alias("yes"),
+                                      zero.alias("n"))), "folds")
+    return (folds.select("column_name", "value", "all_yes", "all_n", F.explode(parts).alias("own"))
+            .select("column_name", "value", "own.fold",
+                    ((F.col("all_yes") - F.col("own.yes") + overall * SMOOTHING_ROWS)
+                     / (F.col("all_n") - F.col("own.n") + SMOOTHING_ROWS)).alias("risk")))
 
 
 @dataclass
 class Encoder:
-    """Fitted encoding: indexer/assembler/label stages plus the index table of wide columns.
-
-    ``wide_index`` holds (column_name, value, idx) for columns indexed by the distributed
-    ranking; a value not in it (new in scoring) gets the spare index ``wide_sizes[c]``.
-    """
+    """Risk table, number of values per column, overall risk, and the MLlib stages (feature
+    assembly, label index)."""
 
     pipeline: PipelineModel
-    wide_index: DataFrame | None
-    wide_sizes: dict[str, int]
-    narrow_sizes: dict[str, int]
-    spare: bool
+    risks: DataFrame
+    sizes: dict[str, int]
+    overall: float
 
     @property
     def labels(self) -> list[str]:
         return list(self.pipeline.stages[-1].labels)
 
-    @property
-    def max_nominal_arity(self) -> int:
-        return max([n + (1 if self.spare else 0) for n in self.narrow_sizes.values()], default=1)
-
-    def add_wide_indexes(self, rows: DataFrame) -> DataFrame:
-        for c, size in self.wide_sizes.items():
-            vocab = self.wide_index.where(F.col("column_name") == c).select(
-                F.col("value").alias(f"_{c}_value"), F.col("idx").alias(f"_{c}_i"))
-            rows = (rows.join(vocab, F.col(c).cast("string") == F.col(f"_{c}_value"), "left")
-                    .withColumn(_ord(c), F.coalesce(F.col(f"_{c}_i"), F.lit(size)).cast("double"))
-                    .drop(f"_{c}_value", f"_{c}_i"))
-        return rows
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return self.pipeline.transform(self.add_wide_indexes(rows))
-
+    def transform(self, rows: DataFrame, training: bool = False) -> DataFrame:
+        """Add features and label. ``training``: the rows are those the encoder was fitted on."""
+        rows = rows.withColumn("_fold", _fold() if training else F.lit(_EVERY_FOLD))
+        for c, size in self.sizes.items():
+            risks = self.risks.where(F.col("column_name") == c)
+            if not training:
+                risks = risks.where(F.col("fold") == _EVERY_FOLD)
+            risks = risks.select(F.col("value").alias("_value"), F.col("fold").alias("_of"),
+                                 F.col("risk").alias(f"{c}_risk"))
+            rows = (rows.join(F.broadcast(risks) if size <= MAX_BROADCAST_VALUES else risks,
+                              (F.col(c).cast("string") == F.col("_value"))
+                              & (F.col("_fold") == F.col("_of")), "left")
+                    .drop("_value", "_of")
+                    .withColumn(f"{c}_risk", F.coalesce(f"{c}_risk", F.lit(self.overall))))
+        return self.pipeline.transform(rows.drop("_fold"))
+
+
+def fit_encoder(table: DataFrame, train: DataFrame, params: ForestParams,
+                handle_invalid: str = "error") -> Encoder:
+    """Fit the risks on ``train`` and the label index on ``table``. With ``handle_invalid='keep'``
+    a missing number is kept as NaN instead of failing."""
+    risks = stored(value_risks(train, params.categorical), "risks")
+    sizes = dict.fromkeys(params.categorical, 0)
+    sizes |= {r.column_name: r.n for r in risks.where("column_name is not null")
+              .groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    overall = risks.where(F.col("column_name").isNull()).where(F.col("fold") == _EVERY_FOLD).first()
+    assembler = VectorAssembler(inputCols=[f"{c}_risk" for c in params.categorical]
+                                + list(params.numeric), outputCol=FEATURES_COL,
+                                handleInvalid=handle_invalid)
+    return Encoder(PipelineModel(stages=[assembler, _label_indexer().fit(table)]), risks, sizes,
+                   float(overall.risk) if overall else 0.0)
+
+
+def _label_indexer() -> StringIndexer:
+    return StringIndexer(inputCol="reoffended", outputCol=LABEL_COL,
+                         stringOrderType="frequencyDesc", handleInvalid="error")
+
+
+def fit_one_hot(table: DataFrame, columns: tuple[str, ...] = CATEGORICAL_INPUTS,
+                numeric: tuple[str, ...] = NUMERIC_INPUTS) -> PipelineModel:
+    """Frequency index, one slot per value (the last included), assembly and label index.
+
+    The fitted stages hold every value on the driver, so this suits inputs that are code lists;
+    :func:`riskscope.plans.encoding.feature_vectors` builds the same vectors for any size.
+    """
+    index, slots = [f"{c}_idx" for c in columns], [f"{c}_vec" for c in columns]
+    return Pipeline(stages=[
+        StringIndexer(inputCols=list(columns), outputCols=index, stringOrderType="frequencyDesc"),
+        OneHotEncoder(inputCols=index, outputCols=slots, dropLast=False),
+        VectorAssembler(inputCols=slots + list(numeric), outputCol=FEATURES_COL),
+        _label_indexer()]).fit(table)
 
-def fit_encoder(table: DataFrame, params: ForestParams, handle_invalid: str = "error") -> Encoder:
-    """Fit the encoding on ``table``.
 
-    ``handle_invalid='keep'`` gives values unseen when fitting one shared spare index (and a
-    missing number NaN), which a saved model needs to score new subjects.
-    """
-    from riskscope.operators.encoding import category_index
-    cats = list(params.categorical)
-    sizes = vocabulary_counts(table, cats)
-    if params.encoding == "one_hot":
-        too_big = {c: n for c, n in sizes.items() if n > params.max_category_values}
-        if too_big:
-            raise ValueError(f"one-hot inputs with more than {params.max_category_values} "
-                             f"values: {too_big}; use the nominal encoding")
-        wide = []
-    else:
-        wide = [c for c in cats if sizes[c] > params.nominal_max_values]
-    narrow = [c for c in cats if c not in wide]
-    wide_index = None
-    if wide:
-        wide_index = category_index(table, tuple(wide)).select("column_name", "value", "idx")
-        wide_index = wide_index.persist(StorageLevel.MEMORY_AND_DISK)
-    stages: list = []
-    if narrow:
-        stages.append(StringIndexer(inputCols=narrow, outputCols=[_idx(c) for c in narrow],
-                                    stringOrderType="frequencyDesc",
-                                    handleInvalid=handle_invalid).fit(table))
-    if params.encoding == "one_hot":
-        # The indexer already maps unseen values to its spare index, a known category here;
-        # the encoder's own "keep" would add a second spare slot.
-        stages.append(OneHotEncoder(inputCols=[_idx(c) for c in cats],
-                                    outputCols=[_vec(c) for c in cats], dropLast=False
-                                    ).fit(stages[0].transform(table.limit(0))))
-        inputs = [_vec(c) for c in cats]
-    else:
-        inputs = [_ord(c) if c in wide else _idx(c) for c in cats]
-    stages.append(VectorAssembler(inputCols=inputs + list(params.numeric), outputCol=FEATURES_COL,
-                                  handleInvalid="keep" if handle_invalid == "keep" else "error"))
-    stages.append(StringIndexer(inputCol="reoffended", outputCol=LABEL_COL,
-                                stringOrderType="frequencyDesc", handleInvalid="error").fit(table))
-    return Encoder(PipelineModel(stages=stages), wide_index,
-                   {c: sizes[c] for c in wide}, {c: sizes[c] for c in narrow},
-                   handle_invalid == "keep")
-
-
-def label_names(encoder: Encoder) -> list[str]:
-    return encoder.labels
-
-
-def forest_estimator(params: ForestParams, max_arity: int) -> RandomForestClassifier:
-    bins = max(params.min_bins, max_arity) if params.encoding == "nominal" else params.min_bins
+def forest_estimator(params: ForestParams) -> RandomForestClassifier:
     cache = params.cache_node_ids if params.cache_node_ids is not None else params.max_depth > 5
     settings = {"maxMemoryInMB": params.max_memory_mb, "cacheNodeIds": cache, **params.extra}
     return RandomForestClassifier(
         featuresCol=FEATURES_COL, labelCol=LABEL_COL, numTrees=params.num_trees,
-        maxDepth=params.max_depth, impurity=params.impurity, maxBins=bins, seed=params.seed,
-        **settings)
+        maxDepth=params.max_depth, impurity=params.impurity, seed=params.seed, **settings)
 
 
-def spread(rows: DataFrame, balance: bool = False) -> DataFrame:
-    """Spread rows over the cluster's cores for CPU-bound passes.
-
-    Without ``balance`` only an input with fewer partitions than twice the default
-    parallelism is repartitioned. With it the rows are always dealt round-robin (keeping
-    the partition count if larger): a union of one large unsplit file with many small
-    partitions has enough partitions but nearly all rows in one, and every forest pass
-    would wait on that one task.
-    """
-    target = rows.sparkSession.sparkContext.defaultParallelism * 2
-    current = rows.rdd.getNumPartitions()
-    if balance:
-        return rows.repartition(max(current, target))
-    if current < target:
-        return rows.repartition(target)
-    return rows
-
-
-def train_forest(encoder: Encoder, encoded_train: DataFrame,
-                 params: ForestParams) -> RandomForestClassificationModel:
-    """Fit the forest on encoded rows.
-
-    The vectors are dealt evenly over the tasks and kept in memory, then disk, for the
-    forest's first passes (row count, split candidates, binning), so the encoding joins run
-    once; released after.
-    """
-    rows = spread(encoded_train.select(FEATURES_COL, LABEL_COL), balance=True).persist(
-        StorageLevel.MEMORY_AND_DISK)
+def train_forest(encoded_train: DataFrame, params: ForestParams) -> RandomForestClassificationModel:
+    """Fit the forest on encoded rows, dealt evenly over the tasks and kept until it is done."""
+    spark = encoded_train.sparkSession
+    tasks = max(2 * spark.sparkContext.defaultParallelism,
+                int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = (encoded_train.select(FEATURES_COL, LABEL_COL).repartition(tasks)
+            .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        return forest_estimator(params, encoder.max_nominal_arity).fit(rows)
+        return forest_estimator(params).fit(rows)
     finally:
         rows.unpersist()
 
 
 @dataclass
 class OutcomeModel:
-    """A fitted encoder and forest.
-
-    Saved as a folder: ``pipeline`` (the MLlib stages and the forest, one ``PipelineModel``),
-    ``wide_index`` (the index table of wide columns, Parquet) and ``wide_sizes``.
-    """
+    """A fitted encoder and forest, saved as a folder: ``pipeline`` (the MLlib stages and the
+    forest) and ``risks`` (the risk table)."""
 
     encoder: Encoder
     forest: RandomForestClassificationModel
@@ -238,34 +184,21 @@ class OutcomeModel:
     def save(self, path: str) -> None:
         stages = list(self.encoder.pipeline.stages) + [self.forest]
         PipelineModel(stages=stages).write().overwrite().save(f"{path}/pipeline")
-        session = self._session()
-        sizes = [(c, n) for c, n in self.encoder.wide_sizes.items()]
-        narrow = [(c, n) for c, n in self.encoder.narrow_sizes.items()]
-        session.createDataFrame(
-            [(c, n, True) for c, n in sizes] + [(c, n, False) for c, n in narrow]
-            + [("__spare__", int(self.encoder.spare), False)],
-            "column_name string, size long, wide boolean",
-        ).coalesce(1).write.mode("overwrite").parquet(f"{path}/sizes")
-        if self.encoder.wide_index is not None:
-            self.encoder.wide_index.write.mode("overwrite").parquet(f"{path}/wide_index")
-
-    def _session(self):
-        from pyspark.sql import SparkSession
-        return SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
+        self.encoder.risks.write.mode("overwrite").parquet(f"{path}/risks")
 
     @classmethod
     def load(cls, path: str) -> "OutcomeModel":
-        from pyspark.sql import SparkSession
         spark = SparkSession.getActiveSession() or SparkSession.builder.getOrCreate()
         loaded = PipelineModel.load(f"{path}/pipeline")
-        rows = spark.read.parquet(f"{path}/sizes").collect()
-        wide = {r.column_name: int(r.size) for r in rows if r.wide}
-        narrow = {r.column_name: int(r.size) for r in rows
-                  if not r.wide and r.column_name != "__spare__"}
-        spare = any(r.column_name == "__spare__" and r.size == 1 for r in rows)
-        wide_index = spark.read.parquet(f"{path}/wide_index") if wide else None
-        encoder = Encoder(PipelineModel(stages=loaded.stages[:-1]), wide_index, wide, narrow, spare)
-        return cls(encoder, loaded.stages[-1])
+        risks = spark.read.parquet(f"{path}/risks")
+        inputs = [c.removesuffix("_risk") for c in loaded.stages[0].getInputCols()
+                  if c.endswith("_risk")]
+        found = {r.column_name: r for r in risks.groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max(F.when(F.col("fold") == _EVERY_FOLD, F.col("risk"))).alias("risk")).collect()}
+        sizes = {c: found[c].n if c in found else 0 for c in inputs}
+        return cls(Encoder(PipelineModel(stages=loaded.stages[:-1]), risks, sizes,
+                           found[None].risk if None in found else 0.0), loaded.stages[-1])
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Append p_no, p_reoffend (= P('Ja')) and predicted_label to model rows."""
@@ -275,10 +208,9 @@ class OutcomeModel:
 
 def fit_outcome_model(table: DataFrame, train: DataFrame, params: ForestParams,
                       handle_invalid: str = "error") -> OutcomeModel:
-    """Fit the encoder on ``table`` (so every scored value is known) and the forest on ``train``."""
-    encoder = fit_encoder(table, params, handle_invalid)
-    forest = train_forest(encoder, encoder.transform(train), params)
-    return OutcomeModel(encoder, forest)
+    """Fit encoder and forest on ``train``, part of ``table``, which only gives the class order."""
+    encoder = fit_encoder(table, train, params, handle_invalid)
+    return OutcomeModel(encoder, train_forest(encoder.transform(train, training=True), params))
 
 
 def _class_probability(labels: list[str], name: str):
@@ -297,19 +229,8 @@ def with_outcome_probabilities(scored: DataFrame, labels: list[str]) -> DataFram
 
 
 def column_importances(model: OutcomeModel, params: ForestParams) -> list[tuple[str, float]]:
-    """Forest importance summed over each input column's slots, normalised to sum 1."""
-    imp = model.forest.featureImportances.toArray()
-    if params.encoding == "one_hot":
-        indexer: StringIndexerModel = model.encoder.pipeline.stages[0]
-        extra = 1 if model.encoder.spare else 0
-        widths = [len(v) + extra for v in indexer.labelsArray]
-    else:
-        widths = [1] * len(params.categorical)
-    widths += [1] * len(params.numeric)
-    assert sum(widths) == len(imp), (sum(widths), len(imp))
-    out, pos = [], 0
-    for name, w in zip(list(params.categorical) + list(params.numeric), widths):
-        out.append((name, float(imp[pos:pos + w].sum())))
-        pos += w
-    total = sum(v for _, v in out) or 1.0
-    return [(n, v / total) for n, v in out]
+    """Forest importance of each input column, normalised to sum 1."""
+    importances = model.forest.featureImportances.toArray()
+    total = importances.sum() or 1.0
+    return [(name, float(v / total))
+            for name, v in zip([*params.categorical, *params.numeric], importances)]

@@ -5,8 +5,8 @@ For a cohort K and an as-of date D the job
 1. loads usable history (:mod:`riskscope.operators.history`) and K's candidate rows,
 2. turns the candidates into what-if rows (goal reached, placeholder label, age at D),
 3. stacks both into the model table, leaving out candidate rows with a missing input,
-4. fits the category/label encoding on the whole model table, so every scored value is known,
-5. trains the forest on rows of subjects outside K and scores K's candidate and history rows.
+4. encodes categories by the outcomes of subjects outside K,
+5. trains the forest on those subjects' rows and scores K's candidate and history rows.
 
 A cohort of one subject is the single-subject request; a larger cohort trains one forest
 with all of its members held out together.
@@ -14,6 +14,7 @@ with all of its members held out together.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from dataclasses import dataclass
 
@@ -21,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskscope.operators.forest import ForestParams, OutcomeModel, fit_outcome_model, spread
+from riskscope.operators.forest import ForestParams, OutcomeModel, fit_outcome_model
 from riskscope.operators.history import history_with_age, usable_history
 from riskscope.operators.model_table import (
     complete_features, flag_cohort, flagged_scoring_side, flagged_split_counts,
@@ -29,7 +30,8 @@ from riskscope.operators.model_table import (
 from riskscope.operators.model_table import MODEL_TABLE_COLUMNS
 from riskscope.operators.profiles import candidates
 from riskscope.plans import DEFAULT_AS_OF
-from riskscope.plans.cohorts import latest_scorable_subject, recently_reported
+from riskscope.plans.cohorts import latest_scorable_subject, recently_reported, single_subject
+from riskscope.session import stored
 from riskscope.sources.tables import SourceTables, load_sources
 
 PREDICTION_COLUMNS = ("option_id", "subject_id", "case_id", "score_parent_id", "score",
@@ -75,11 +77,11 @@ def score_cohort(tables: SourceTables, cohort: DataFrame, as_of: dt.date | str |
                  params: ForestParams = ForestParams()) -> ScoringRun:
     """Hold ``cohort`` out, train on everyone else's usable history, score the cohort's rows.
 
-    The model table is flagged for cohort membership once and kept (memory, then disk) for
-    the encoder fit, the forest's passes and scoring; the cohort plan is not re-run per pass.
+    The model table is flagged for cohort membership and written once; encoder, forest and
+    scoring read it, and nothing is kept in memory afterwards.
     """
     table = cohort_model_table(tables, cohort, as_of)
-    flagged = flag_cohort(complete_features(table), cohort).persist(StorageLevel.MEMORY_AND_DISK)
+    flagged = stored(flag_cohort(complete_features(table), cohort), "model-table")
     model = fit_outcome_model(flagged, flagged_training_side(flagged), params)
     scored = model.score(flagged_scoring_side(flagged))
     left_out = incomplete_features(table.where(F.col("is_candidate")))
@@ -101,11 +103,28 @@ def probability_json(predictions: DataFrame) -> DataFrame:
 # Jobs over a folder of source tables.
 
 
+def subject_and_tables(tables: SourceTables, subject: DataFrame | None) -> tuple[DataFrame, SourceTables]:
+    """The subject to score, and the tables with only that subject's person and report rows.
+
+    Without a subject given, the default one is looked up once, and its id becomes a filter that
+    the scans can use. The history keeps everyone: the forest learns from the others.
+    """
+    if subject is not None:
+        return subject, tables
+    found = latest_scorable_subject(tables).first()
+    if found is None:
+        return latest_scorable_subject(tables), tables
+    own = F.col("subject_id") == found.subject_id
+    return (single_subject(tables.subjects.sparkSession, found.subject_id),
+            dataclasses.replace(tables, subjects=tables.subjects.where(own),
+                                reports=tables.reports.where(own)))
+
+
 def suggest_interventions(spark: SparkSession, source_dir: str, subject: DataFrame | None = None,
                           as_of=DEFAULT_AS_OF, params: ForestParams = ForestParams()) -> DataFrame:
     """Scores for one subject (default: the most recently reported subject with candidates)."""
     tables = load_sources(spark, source_dir)
-    who = subject if subject is not None else latest_scorable_subject(tables)
+    who, tables = subject_and_tables(tables, subject)
     return score_cohort(tables, who, as_of, params).predictions
 
 
@@ -115,7 +134,7 @@ def suggest_interventions_json(spark: SparkSession, source_dir: str,
                                output_dir: str | None = None) -> DataFrame:
     """The single-subject scores as JSON objects; optionally also written as JSON lines."""
     tables = load_sources(spark, source_dir)
-    who = subject if subject is not None else latest_scorable_subject(tables)
+    who, tables = subject_and_tables(tables, subject)
     out = probability_json(score_cohort(tables, who, as_of, params).scored)
     if output_dir is not None:
         out.write.mode("overwrite").text(output_dir)
@@ -136,7 +155,7 @@ def forest_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
     """Forest fitted on all usable history, scoring every usable history row."""
     tables = load_sources(spark, source_dir)
     rows = history_model_rows(usable_history(tables.outcome_history), as_of)
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = stored(rows, "history")
     model = fit_outcome_model(rows, rows, params)
     return model.score(rows).select("subject_id", "case_id", "option_id", "goal_reached",
                                     "reoffended", "p_reoffend", "predicted_label")

@@ -34,7 +34,9 @@ def read_history_csv(spark: SparkSession, path: str, schema: T.StructType = OUTC
         raise ValueError(f"unexpected CSV columns: {unknown}")
     file_schema = T.StructType([by_name[n] for n in names]
                                + [T.StructField(CORRUPT_COLUMN, T.StringType())])
+    # Texts may hold line breaks, so a file is read by one task: deliver large exports in parts.
     df = (spark.read.schema(file_schema).option("header", "true").option("mode", "PERMISSIVE")
+          .option("multiLine", "true").option("escape", '"')
           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
           .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path))
     return df.select(*[F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name)
@@ -55,4 +57,4 @@ def write_history_csv(df: DataFrame, path: str) -> None:
     """Write CSV with a header, keeping leading and trailing spaces (Spark trims by default)."""
     (df.write.mode("overwrite").option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-     .csv(path))
+     .option("escape", '"').csv(path))

@@ -101,3 +101,11 @@ def test_validate_rejects_bad_arguments(spark):
     with pytest.raises(ValueError):
         all_meet_minimum(df, [], "text", 1)
     assert df.select(meets_minimum(df, "t", "text", 0).alias("x")).first().x is True
+
+
+def test_white_space_of_any_kind_is_ignored(spark):
+    from riskscope.functions.dates import parse_birth_text
+    from riskscope.functions.labels import normalise_label
+    row = spark.createDataFrame([("\t1990-02-03\n", "\tJa\r\n")], "b string, l string").select(
+        parse_birth_text("b").cast("string").alias("b"), normalise_label("l").alias("l")).first()
+    assert tuple(row) == ("1990-02-03", "Ja")

@@ -50,6 +50,18 @@ def test_groups_match_union_find(spark):
     assert got == brute_force_groups(subjects, memberships)
 
 
+def test_long_chain_settles_in_few_rounds(spark, monkeypatch):
+    from riskscope.operators import graph
+    rounds = []
+    one_round = graph._round
+    monkeypatch.setattr(graph, "_round", lambda links: rounds.append(1) or one_round(links))
+    chain = [1, *range(300, 1, -1)]
+    links = spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long")
+    found = graph.linked_components(links).collect()
+    assert {r.node for r in found} == set(chain) and {r.label for r in found} == {1}
+    assert len(rounds) <= 15
+
+
 def test_groups_on_tables(spark, tiny_dir):
     import duckdb
 

@@ -7,7 +7,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from riskscope.operators.forest import ForestParams, OutcomeModel, fit_outcome_model
+from riskscope.operators.forest import (ForestParams, OutcomeModel, fit_encoder, fit_one_hot,
+                                        fit_outcome_model)
 from riskscope.operators.profiles import cohort_frame
 from riskscope.plans import scoring
 from riskscope.plans.cohorts import latest_scorable_subject
@@ -163,11 +164,43 @@ def test_one_hot_layout_matches_slot_table(spark, tiny_dir):
     from riskscope.plans.scoring import history_model_rows
     history = usable_history(load_sources(spark, tiny_dir).outcome_history)
     rows = history_model_rows(history, "2025-02-28")
-    params = ForestParams(num_trees=5, encoding="one_hot")
-    model = fit_outcome_model(rows, rows, params)
+    encoded = fit_one_hot(rows).transform(rows)
     width = feature_slots(category_index(history)).count()
-    assert model.forest.numFeatures == width
-    assert model.score(rows).count() == rows.count()
+    assert encoded.first().features.size == width
+    assert encoded.count() == rows.count()
+
+
+def planted_residence_effect(spark, n_residences):
+    """Made-up model rows in which the residence alone decides the outcome."""
+    n = F.col("id")
+    same = {c: F.lit(1) for c in ("option_id", "marital_status_id", "theme_id", "score_parent_id",
+                                  "score", "goal_reached", "age")}
+    residence = F.pmod(F.xxhash64(n), F.lit(n_residences))
+    return spark.range(12_000).select(
+        (n % 3_000).alias("subject_id"), residence.cast("int").alias("residence_id"),
+        F.lit("M").alias("gender"), F.lit("theft").alias("classification"),
+        *[v.alias(k) for k, v in same.items()],
+        F.when(F.xxhash64(residence) % 2 == 0, "Ja").otherwise("Nee").alias("reoffended"))
+
+
+@pytest.mark.parametrize("n_residences", [64, 66, 200])
+def test_categories_are_treated_alike_at_every_size(spark, n_residences):
+    from riskscope.plans.evaluation import auc_of
+    rows = planted_residence_effect(spark, n_residences)
+    held_out = F.col("subject_id") % 5 == 0
+    model = fit_outcome_model(rows, rows.where(~held_out), ForestParams(num_trees=20))
+    assert auc_of(model.score(rows.where(held_out))) > 0.99
+
+
+def test_held_out_labels_do_not_reach_training(spark):
+    rows = planted_residence_effect(spark, 10)
+    held_out = F.col("subject_id") % 5 == 0
+    swapped = rows.withColumn("reoffended", F.when(
+        held_out & (F.col("reoffended") == "Ja"), "Nee").when(held_out, "Ja")
+        .otherwise(F.col("reoffended")))
+    risks = [fit_encoder(r, r.where(~held_out), ForestParams()).risks.orderBy(
+        "column_name", "value", "fold").collect() for r in (rows, swapped)]
+    assert risks[0] == risks[1]
 
 
 def test_json_rows_match_to_json(spark):

@@ -88,3 +88,20 @@ def test_feature_vectors_match_slot_table(spark, tiny_dir):
         assert sum(1 for s in v.slots if s < width - 2) == 8
         assert all(x != 0 for x in v.vals)
         assert v.slots[0] == slots[("option_id", str(v.option_id))]
+
+
+def test_csv_keeps_line_breaks_and_quotes(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from riskscope.schema import OUTCOME_HISTORY
+    from riskscope.sources.csv import CORRUPT_COLUMN, read_history_csv, write_history_csv
+    texts = ["two\nlines", 'a "quoted", text', " spaced "]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "option_id int, t string")
+    full = rows.select(*[
+        F.col("option_id") if f.name == "option_id" else F.col("t").alias(f.name)
+        if f.name == "classification" else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in OUTCOME_HISTORY.fields])
+    write_history_csv(full, scratch_dir)
+    back = read_history_csv(spark, scratch_dir)
+    got = {r.option_id: (r.classification, r[CORRUPT_COLUMN]) for r in back.collect()}
+    assert got == {i: (t, None) for i, t in enumerate(texts)}
