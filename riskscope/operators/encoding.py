@@ -19,6 +19,8 @@ from riskscope.operators.ranking import number_within_groups
 from riskscope.session import checkpoint_root
 from riskscope.schema import CATEGORICAL_INPUTS, LABEL_NO, LABEL_YES, NUMERIC_INPUTS
 
+MAX_BROADCAST_VALUES = 100_000
+
 
 def category_counts(history: DataFrame, columns=CATEGORICAL_INPUTS) -> DataFrame:
     """(column_name, value, n_rows) for every non-NULL value, values as exact text."""
@@ -88,8 +90,8 @@ def feature_vectors(history: DataFrame, as_of: dt.date | str | None,
                     columns=CATEGORICAL_INPUTS) -> DataFrame:
     """Non-zero (slot, value) entries of each history row's one-hot feature vector.
 
-    Each categorical column is joined to its slice of the slot table (small slices are
-    broadcast by adaptive execution; a large one, such as case ids, is shuffled).
+    Each categorical column is joined to its slice of the slot table. A slice is broadcast once
+    it is known to be short; a long one, such as case ids, is shuffled.
     """
     checkpoint_root(history.sparkSession)
     index = category_index(history, columns)
@@ -98,9 +100,12 @@ def feature_vectors(history: DataFrame, as_of: dt.date | str | None,
     labels = label_index(history).select(F.col("label").alias("reoffended"),
                                          F.col("idx").alias("label_idx"))
     rows = history.withColumn("age", age_in_years("birth_date", as_of))
+    sizes = {r.column_name: r["count"] for r in slots.groupBy("column_name").count().collect()}
     for c in columns:
         vocab = slots.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_{c}_text"), F.col("slot").alias(f"_{c}_slot"))
+        if sizes.get(c, 0) <= MAX_BROADCAST_VALUES:
+            vocab = F.broadcast(vocab)
         rows = rows.join(vocab, F.col(c).cast("string") == F.col(f"_{c}_text"))
     numeric = slots.where(F.col("value").isNull())
     goal_slot = numeric.where(F.col("column_name") == "goal_reached").select(

@@ -84,15 +84,6 @@ def flagged_split_counts(flagged: DataFrame) -> DataFrame:
     )
 
 
-def training_side(table: DataFrame, cohort: DataFrame) -> DataFrame:
-    return (table.where(F.col("subject_id").isNotNull())
-            .join(cohort.select("subject_id").distinct(), "subject_id", "left_anti"))
-
-
-def scoring_side(table: DataFrame, cohort: DataFrame) -> DataFrame:
-    return table.join(cohort.select("subject_id").distinct(), "subject_id", "left_semi")
-
-
 def split_counts(table: DataFrame, cohort: DataFrame) -> DataFrame:
     """One row: total rows, training-side rows and scoring-side rows, in one aggregation."""
     flag = cohort.select("subject_id").distinct().withColumn("_in_cohort", F.lit(True))
