@@ -9,7 +9,8 @@ a leak if some window of ``window`` words (the whole item if it is shorter) agre
 substituted words hold a hit.
 
 Only built-in column functions are used. The benchmark's seeds are broadcast while there are
-at most ``MAX_BROADCAST_SEEDS`` of them; beyond that both sides are shuffled by hash.
+at most ``MAX_BROADCAST_SEEDS`` of them; beyond that both sides are shuffled by hash, the
+documents as ids and positions only, and the words are joined on for the hits.
 """
 
 from __future__ import annotations
@@ -41,7 +42,8 @@ def _seeds(words: str, masks: Sequence[str]) -> Column:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MASKS,
-               window: int = 20, min_share: float = 0.8) -> DataFrame:
+               window: int = 20, min_share: float = 0.8,
+               max_broadcast: int = MAX_BROADCAST_SEEDS) -> DataFrame:
     """(doc_id, item_id, n_equal, n_compared): each leaked item once per document, with the
     best window's equal and compared words.
 
@@ -59,13 +61,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MAS
                      F.size("item_words").alias("n"))
              # Seeds that reach beyond the item's end would match other ends.
              .where(F.col("item_at") <= F.col("n") - span).drop("n").distinct())
-    near = F.broadcast if seeds.count() <= MAX_BROADCAST_SEEDS else (lambda side: side)
-    hits = (docs.where(F.col("doc_id").isNotNull())
-            .select("doc_id", word_hashes(F.col("text")).alias("words"))
-            .select("doc_id", "words", F.posexplode(_seeds("words", masks)).alias("k", "seed"))
-            .join(near(seeds), "seed")
-            .join(near(items), "item_id")
-            .withColumn("start", F.col("k") % F.size("words") - F.col("item_at")))
+    words = (docs.where(F.col("doc_id").isNotNull())
+             .select("doc_id", word_hashes(F.col("text")).alias("words")))
+    at = F.posexplode(_seeds("words", masks)).alias("k", "seed")
+    start = F.col("k") % F.col("n_words") - F.col("item_at")
+    if seeds.count() <= max_broadcast:
+        hits = (words.select("doc_id", "words", F.size("words").alias("n_words"), at)
+                .join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_id")
+                .withColumn("start", start))
+    else:
+        # If an id repeats, its hits are tried on each of its texts, and the words decide.
+        hits = (words.select("doc_id", F.size("words").alias("n_words"), at).join(seeds, "seed")
+                .select("doc_id", "item_id", start.alias("start")).distinct()
+                .join(words, "doc_id").join(items, "item_id"))
     equal = F.transform("item_words", lambda w, i: F.when(
         F.get("words", F.col("start") + i) == w, 1).otherwise(0))
     length = F.least(F.lit(window), F.size("item_words"))

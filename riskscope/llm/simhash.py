@@ -186,10 +186,19 @@ def near_duplicates(docs: DataFrame, n_words: int = SHINGLE_WORDS, max_bits: int
 def one_of_each_group(docs: DataFrame) -> DataFrame:
     """The documents without those that are near copies of one with a smaller id.
 
-    Rows with a NULL id can't be told apart and stay.
+    Rows that repeat both id and text stay once; different texts under one id all stay. Rows
+    with a NULL id can't be told apart and stay.
     """
-    extra = near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(extra.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    groups = stored(near_duplicates(docs), "groups")
+    extra = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
+    left = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    repeated = (groups.where(F.col("doc_id") == F.col("component_id"))
+                .groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return left
+    return (left.join(repeated, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(left.join(repeated, "doc_id", "left_semi").select(docs.columns)
+                         .dropDuplicates(["doc_id", "text"])))
 
 
 def grouped_documents(spark: SparkSession, source_dir: str) -> DataFrame:

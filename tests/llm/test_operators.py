@@ -20,14 +20,16 @@ def model_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.MODEL)
 
 
-def test_leaks_are_found_with_changed_words(spark):
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_leaks_are_found_with_changed_words(spark, max_broadcast):
     items = spark.createDataFrame([(i, prose(100 + i, 30)) for i in range(3)] + [(9, None), (8, "too short")],
                                   "item_id long, text string")
     item = prose(100, 30).split()
     changed = [("x" if k % 7 == 3 else w) for k, w in enumerate(item)]
     docs = documents(spark, [(1, prose(1, 50) + " " + " ".join(item).upper() + " end"), (2, prose(2, 500)),
                              (3, "start " + " ".join(changed)), (4, " ".join(item[:6]) + prose(3, 90))])
-    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, items).collect()}
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(
+        docs, items, max_broadcast=max_broadcast).collect()}
     assert found == {(1, 0), (3, 0)}
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 4}
 
@@ -72,6 +74,13 @@ def test_near_duplicates_match_all_pairs(spark, max_cell):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_one_document_of_each_group_stays(spark):
+    text, other = prose(1, 90), prose(2, 90)
+    docs = documents(spark, [(1, text), (1, text), (2, text), (3, other), (5, other), (None, text)])
+    assert sorted((r.doc_id or 0, r.text) for r in simhash.one_of_each_group(docs).collect()) == [
+        (0, text), (1, text), (3, other)]
+
+
 def test_shards_are_even_and_can_be_undone(spark):
     docs = documents(spark, [(i, "x" * (i % 7)) for i in range(203)] + [(None, None)])
     found = sharding.assign_shards(docs, 8).collect()
