@@ -11,6 +11,7 @@ from riskscope.plans import DEFAULT_AS_OF
 from riskscope.plans.profiles import (AGE_SQL_TEMPLATE, AS_OF_SQL, LABEL_SQL, PARSED_BIRTH_SQL,
                                       USABLE_HISTORY_SQL)
 from riskscope.schema import CATEGORICAL_INPUTS, LABEL_YES
+from riskscope.session import scratch_path
 from riskscope.sources.tables import load_sources
 
 # ---------------------------------------------------------------------------------------
@@ -116,9 +117,17 @@ def _loaded(spark, source_dir):
     return ops.usable_history(load_sources(spark, source_dir).outcome_history)
 
 
-def history_export_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Usable history rows of the 13 model columns (repeats kept)."""
-    return _loaded(spark, source_dir)
+def history_export_load(spark: SparkSession, source_dir: str,
+                        output_dir: str | None = None) -> DataFrame:
+    """Write the export's usable rows (13 model columns, repeats kept) to ``clean`` and the others,
+    with their reason, to ``quarantine``; return the clean table.
+
+    Both are folders of ``output_dir`` (default: a new one under the shared checkpoint folder).
+    """
+    folder = output_dir or scratch_path(spark, "history-load")
+    ops.write_history_load(load_sources(spark, source_dir).outcome_history,
+                           f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/clean")
 
 
 def history_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:

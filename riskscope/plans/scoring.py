@@ -18,7 +18,7 @@ import dataclasses
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,7 +31,7 @@ from riskscope.operators.model_table import MODEL_TABLE_COLUMNS
 from riskscope.operators.profiles import candidates
 from riskscope.plans import DEFAULT_AS_OF
 from riskscope.plans.cohorts import latest_scorable_subject, recently_reported, single_subject
-from riskscope.session import stored
+from riskscope.session import scratch_path, stored
 from riskscope.sources.tables import SourceTables, load_sources
 
 PREDICTION_COLUMNS = ("option_id", "subject_id", "case_id", "score_parent_id", "score",
@@ -74,15 +74,21 @@ def history_model_rows(history: DataFrame, as_of: dt.date | str | None) -> DataF
 
 
 def score_cohort(tables: SourceTables, cohort: DataFrame, as_of: dt.date | str | None = None,
-                 params: ForestParams = ForestParams()) -> ScoringRun:
+                 params: ForestParams = ForestParams(), model_dir: str | None = None) -> ScoringRun:
     """Hold ``cohort`` out, train on everyone else's usable history, score the cohort's rows.
 
     The model table is flagged for cohort membership and written once; encoder, forest and
-    scoring read it, and nothing is kept in memory afterwards.
+    scoring read it, and nothing is kept in memory afterwards. With ``model_dir``, a model saved
+    there is used instead of a new one, and a new one is saved there.
     """
     table = cohort_model_table(tables, cohort, as_of)
     flagged = stored(flag_cohort(complete_features(table), cohort), "model-table")
-    model = fit_outcome_model(flagged, flagged_training_side(flagged), params)
+    if model_dir is not None and _is_written(tables.subjects.sparkSession, f"{model_dir}/risks"):
+        model = OutcomeModel.load(model_dir)
+    else:
+        model = fit_outcome_model(flagged, flagged_training_side(flagged), params)
+        if model_dir is not None:
+            model.save(model_dir)
     scored = model.score(flagged_scoring_side(flagged))
     left_out = incomplete_features(table.where(F.col("is_candidate")))
     return ScoringRun(scored, flagged_split_counts(flagged), left_out, model)
@@ -121,11 +127,18 @@ def subject_and_tables(tables: SourceTables, subject: DataFrame | None) -> tuple
 
 
 def suggest_interventions(spark: SparkSession, source_dir: str, subject: DataFrame | None = None,
-                          as_of=DEFAULT_AS_OF, params: ForestParams = ForestParams()) -> DataFrame:
-    """Scores for one subject (default: the most recently reported subject with candidates)."""
+                          as_of=DEFAULT_AS_OF, params: ForestParams = ForestParams(),
+                          output_dir: str | None = None, run_id: str = "suggestions") -> DataFrame:
+    """Scores for one subject (default: the most recently reported subject with candidates).
+
+    They are read back from the scores table that :func:`write_scores` keeps in ``output_dir``
+    (default: a new folder under the shared checkpoint folder), beside the run's row counts.
+    """
     tables = load_sources(spark, source_dir)
     who, tables = subject_and_tables(tables, subject)
-    return score_cohort(tables, who, as_of, params).predictions
+    folder = output_dir or scratch_path(spark, "suggestions")
+    write_scores(tables, who, folder, run_id, as_of, params, batches=1)
+    return written_scores(spark, folder, run_id).select(*PREDICTION_COLUMNS)
 
 
 def suggest_interventions_json(spark: SparkSession, source_dir: str,
@@ -143,11 +156,15 @@ def suggest_interventions_json(spark: SparkSession, source_dir: str,
 
 def cohort_suggest_interventions(spark: SparkSession, source_dir: str,
                                  cohort: DataFrame | None = None, as_of=DEFAULT_AS_OF,
-                                 params: ForestParams = ForestParams()) -> DataFrame:
-    """Scores for a cohort held out together (default: recently reported subjects)."""
-    tables = load_sources(spark, source_dir)
-    who = cohort if cohort is not None else recently_reported(tables.reports)
-    return score_cohort(tables, who, as_of, params).predictions
+                                 params: ForestParams = ForestParams(),
+                                 output_dir: str | None = None,
+                                 run_id: str = "suggestions") -> DataFrame:
+    """Scores for a cohort held out together (default: recently reported subjects), read back
+    from the table that :func:`write_cohort_scores` keeps in ``output_dir`` (default: a new
+    folder under the shared checkpoint folder)."""
+    folder = output_dir or scratch_path(spark, "cohort-suggestions")
+    write_cohort_scores(spark, source_dir, folder, run_id, cohort, as_of, params)
+    return written_scores(spark, folder, run_id).select(*PREDICTION_COLUMNS)
 
 
 def forest_scores(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
@@ -222,44 +239,78 @@ def what_if_contrast(spark: SparkSession, source_dir: str, cohort: DataFrame | N
 # Resumable writers.
 
 
-def _done_subjects(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame | None:
+_SCORES_SCHEMA = ("option_id int, subject_id long, case_id long, score_parent_id long, score int, "
+                  "goal_reached int, is_candidate boolean, p_reoffend double, "
+                  "predicted_label string, run_id string")
+
+
+def _is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a table is at ``path``. Only a missing or empty folder means no; any other
+    failure to read is raised."""
     try:
-        existing = spark.read.parquet(output_dir)
-    except Exception:  # no committed output yet
-        return None
-    return existing.where(F.col("run_id") == run_id).select("subject_id").distinct()
+        spark.read.parquet(path)
+    except AnalysisException as problem:
+        if problem.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
+    return True
 
 
-def write_cohort_scores(spark: SparkSession, source_dir: str, output_dir: str, run_id: str,
-                        cohort: DataFrame | None = None, as_of=DEFAULT_AS_OF,
-                        params: ForestParams = ForestParams(), batches: int = 8,
-                        left_out_dir: str | None = None) -> ScoringRun:
+def written_scores(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame:
+    """The rows of a run in a scores table; none before its first write."""
+    if not _is_written(spark, output_dir):
+        return spark.createDataFrame([], _SCORES_SCHEMA)
+    return spark.read.schema(_SCORES_SCHEMA).parquet(output_dir).where(F.col("run_id") == run_id)
+
+
+def run_folder(output_dir: str, run_id: str) -> str:
+    """What belongs to a run besides its scores; readers of the scores table pass over it."""
+    return f"{output_dir}/_runs/{run_id}"
+
+
+def write_scores(tables: SourceTables, cohort: DataFrame, output_dir: str, run_id: str,
+                 as_of=DEFAULT_AS_OF, params: ForestParams = ForestParams(),
+                 batches: int = 8) -> ScoringRun:
     """Score a cohort held out together and append the rows to ``output_dir`` by run.
 
     Rows are written in ``batches`` groups of subjects, each its own committed append, under
-    the partition ``run_id``. A rerun with the same run id skips subjects already written,
-    so after a stop it completes the missing subjects without repeating rows. Candidate rows
-    left out for a missing input go to ``left_out_dir`` when given.
+    the partition ``run_id``. A rerun with the same run id and cohort skips subjects already
+    written and scores the others with the forest of the first attempt, saved in the run's
+    folder. Another cohort gets a forest of its own, which must not have learned from it. The
+    run's folder also receives ``counts`` (total, training and scored rows) and ``left_out``
+    (candidate rows not scored for a missing input).
     """
-    tables = load_sources(spark, source_dir)
-    who = cohort if cohort is not None else recently_reported(tables.reports)
-    run = score_cohort(tables, who, as_of, params)
-    if left_out_dir is not None:
-        run.left_out.write.mode("overwrite").parquet(left_out_dir)
-    pending = run.predictions
-    done = _done_subjects(spark, output_dir, run_id)
-    if done is not None:
-        pending = pending.join(done, "subject_id", "left_anti")
-    pending = pending.withColumn("_batch", F.pmod(F.xxhash64("subject_id"), F.lit(batches)))
-    pending = pending.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = tables.subjects.sparkSession
+    folder = run_folder(output_dir, run_id)
+    ids = cohort.select("subject_id").distinct().agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("subject_id")).alias("mix")).first()
+    run = score_cohort(tables, cohort, as_of, params,
+                       f"{folder}/model-{ids.n}-{(ids.mix or 0) % 2**64:016x}")
+    run.counts.write.mode("overwrite").parquet(f"{folder}/counts")
+    run.left_out.write.mode("overwrite").parquet(f"{folder}/left_out")
+    done = written_scores(spark, output_dir, run_id).select("subject_id").distinct()
+    pending = stored(run.predictions.join(done, "subject_id", "left_anti")
+                     .select(*PREDICTION_COLUMNS, F.lit(run_id).alias("run_id")), "scores")
+    batch = F.pmod(F.xxhash64("subject_id"), F.lit(batches))
     for b in range(batches):
-        (pending.where(F.col("_batch") == b).drop("_batch")
-         .withColumn("run_id", F.lit(run_id))
-         .write.mode("append").partitionBy("run_id").parquet(output_dir))
-    pending.unpersist()
+        (pending.where(batch == b).write.mode("append").partitionBy("run_id").parquet(output_dir))
     return run
 
 
+def write_cohort_scores(spark: SparkSession, source_dir: str, output_dir: str, run_id: str,
+                        cohort: DataFrame | None = None, as_of=DEFAULT_AS_OF,
+                        params: ForestParams = ForestParams(), batches: int = 8) -> ScoringRun:
+    """:func:`write_scores` for the tables of a folder. Without a cohort, the subjects recently
+    reported at the run's first attempt are taken, and kept for its later ones."""
+    tables = load_sources(spark, source_dir)
+    if cohort is None:
+        kept = f"{run_folder(output_dir, run_id)}/cohort"
+        if not _is_written(spark, kept):
+            recently_reported(tables.reports).write.mode("overwrite").parquet(kept)
+        cohort = spark.read.parquet(kept)
+    return write_scores(tables, cohort, output_dir, run_id, as_of, params, batches)
+
+
 def write_every_subject_scores(spark: SparkSession, source_dir: str, output_dir: str,
                                run_id: str, subjects: DataFrame | None = None,
                                as_of=DEFAULT_AS_OF, params: ForestParams = ForestParams(),
@@ -280,9 +331,8 @@ def write_every_subject_scores(spark: SparkSession, source_dir: str, output_dir:
     todo = subjects if subjects is not None else subjects_with_candidates(
         tables.subjects, tables.reports, tables.cases, tables.area_scores,
         tables.intervention_options)
-    done = _done_subjects(spark, output_dir, run_id)
-    if done is not None:
-        todo = todo.join(done, "subject_id", "left_anti")
+    todo = todo.join(written_scores(spark, output_dir, run_id).select("subject_id").distinct(),
+                     "subject_id", "left_anti")
     # The id list (not the data) drives one training run per subject.
     ids = sorted(r.subject_id for r in todo.select("subject_id").distinct().collect())
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,6 +145,31 @@ def test_cohort_writer_resumes_without_repeats(spark, tiny_dir, scratch_dir):
     assert got == per_subject
 
 
+def test_stopped_run_goes_on_with_its_forest(spark, tiny_dir, scratch_dir):
+    out = os.path.join(scratch_dir, "scores")
+    scores = scoring.cohort_suggest_interventions(spark, tiny_dir, params=FAST, output_dir=out,
+                                                  run_id="r")
+    before = nullsafe_sorted(scores.collect())
+    # The stopped run: another table with the run's folder and the rows of some subjects only.
+    part = os.path.join(scratch_dir, "part")
+    shutil.copytree(os.path.join(out, "_runs"), os.path.join(part, "_runs"))
+    (scoring.written_scores(spark, out, "r").where("subject_id % 2 = 0")
+     .write.mode("append").partitionBy("run_id").parquet(part))
+    again = scoring.cohort_suggest_interventions(
+        spark, tiny_dir, params=ForestParams(num_trees=1), output_dir=part, run_id="r")
+    assert before and nullsafe_sorted(again.collect()) == before
+    counts = spark.read.parquet(os.path.join(scoring.run_folder(out, "r"), "counts")).first()
+    assert counts.score_rows == len(before)
+    assert counts.total_rows == counts.train_rows + counts.score_rows
+
+
+def test_unreadable_scores_are_not_taken_for_none(spark, scratch_dir):
+    with open(os.path.join(scratch_dir, "broken.parquet"), "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    with pytest.raises(Exception):
+        scoring.written_scores(spark, scratch_dir, "r")
+
+
 def test_every_subject_writer(spark, tiny_dir, scratch_dir):
     out = os.path.join(scratch_dir, "each")
     tables = load_sources(spark, tiny_dir)
