@@ -63,17 +63,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MAS
              .where(F.col("item_at") <= F.col("n") - span).drop("n").distinct())
     words = (docs.where(F.col("doc_id").isNotNull())
              .select("doc_id", word_hashes(F.col("text")).alias("words")))
-    at = F.posexplode(_seeds("words", masks)).alias("k", "seed")
-    start = F.col("k") % F.col("n_words") - F.col("item_at")
+    seeded = words.select("doc_id", "words", F.posexplode(_seeds("words", masks)).alias("k", "seed"))
+    start = F.col("k") % F.size("words") - F.col("item_at")
     if seeds.count() <= max_broadcast:
-        hits = (words.select("doc_id", "words", F.size("words").alias("n_words"), at)
-                .join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_id")
+        hits = (seeded.join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_id")
                 .withColumn("start", start))
     else:
         # If an id repeats, its hits are tried on each of its texts, and the words decide.
-        hits = (words.select("doc_id", F.size("words").alias("n_words"), at).join(seeds, "seed")
-                .select("doc_id", "item_id", start.alias("start")).distinct()
-                .join(words, "doc_id").join(items, "item_id"))
+        hits = (seeded.select("doc_id", "k", "seed", F.size("words").alias("n_words"))
+                .join(seeds, "seed")
+                .select("doc_id", "item_id",
+                        (F.col("k") % F.col("n_words") - F.col("item_at")).alias("start"))
+                .distinct().join(words, "doc_id").join(items, "item_id"))
     equal = F.transform("item_words", lambda w, i: F.when(
         F.get("words", F.col("start") + i) == w, 1).otherwise(0))
     length = F.least(F.lit(window), F.size("item_words"))
