@@ -8,6 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
+from riskscope.operators.effects import adjusted_option_rates
 from riskscope.operators.forest import (ForestParams, OutcomeModel, fit_encoder, fit_one_hot,
                                         fit_outcome_model)
 from riskscope.operators.profiles import cohort_frame
@@ -253,10 +254,20 @@ def test_history_load_writes_every_row_once(spark, tiny_dir, scratch_dir):
     assert set(reasons) <= {"bad_label", "bad_birth_date", "null_feature"}
 
 
-def test_option_effects_are_observed_minus_expected(spark, tiny_dir):
-    from riskscope.plans.evaluation import option_effects
-    rows = option_effects(spark, tiny_dir, params=FAST).collect()
-    assert rows
-    for r in rows:
-        assert 0.0 <= r.observed_rate <= 1.0 and 0.0 <= r.expected_rate <= 1.0
-        assert r.effect == pytest.approx(r.observed_rate - r.expected_rate)
+def test_option_effects_recover_planted_effects(spark):
+    # Men reoffend more and mostly receive option 1; option 3 alone changes the risk, by +0.2.
+    draw = [F.pmod(F.xxhash64("id", F.lit(k)), F.lit(10_000)) / 10_000 for k in range(3)]
+    risk = F.when(F.col("gender") == "M", 0.5).otherwise(0.2) + F.when(F.col("option_id") == 3, 0.2).otherwise(0)
+    rows = (spark.range(30_000).withColumn("gender", F.when(draw[0] < 0.5, "M").otherwise("F"))
+            .withColumn("option_id", F.when(draw[1] < 0.2, 3).when(
+                (draw[1] < 0.84) == (F.col("gender") == "M"), 1).otherwise(2))
+            .withColumn("reoffended", F.when(draw[2] < risk, "Ja").otherwise("Nee"))
+            .withColumn("age", F.lit(30) + F.col("id") % 20).withColumnRenamed("id", "subject_id"))
+    adjust = ForestParams(categorical=("gender",), numeric=("age",))
+    found = {r.option_id: r for r in adjusted_option_rates(rows, adjust=adjust).collect()}
+    assert found[1].observed_rate - found[2].observed_rate > 0.1
+    assert found[1].adjusted_rate == pytest.approx(0.35, abs=0.025)
+    assert found[2].adjusted_rate == pytest.approx(0.35, abs=0.025)
+    assert found[3].adjusted_rate == pytest.approx(0.55, abs=0.025)
+    overall = sum(r.observed_rate * r.n_rows for r in found.values()) / 30_000
+    assert found[3].effect == pytest.approx(found[3].adjusted_rate - overall)
