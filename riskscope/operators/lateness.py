@@ -10,13 +10,14 @@ over the bucket's distinct arrival times only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def flag_late_reports(reports: DataFrame, max_delay_days: int = 30,
-                      bucket: str = "hour") -> DataFrame:
-    """Add ``late`` (boolean) to every report row."""
+                      bucket: str = "hour", seen_before: Column | None = None) -> DataFrame:
+    """Add ``late`` (boolean) to every report row. ``seen_before`` is the greatest reported_at that
+    arrived before all of ``reports``, if any did."""
     arrivals = (reports.groupBy("loaded_at").agg(F.max("reported_at").alias("_arrival_max"))
                 .withColumn("_bucket", F.date_trunc(bucket, "loaded_at")))
     per_bucket = arrivals.groupBy("_bucket").agg(F.max("_arrival_max").alias("_bucket_max"))
@@ -28,6 +29,8 @@ def flag_late_reports(reports: DataFrame, max_delay_days: int = 30,
     bound = (arrivals.withColumn("_within", F.max("_arrival_max").over(earlier_in_bucket))
              .join(prefix, "_bucket")
              .select("loaded_at", F.greatest("_within", "_before").alias("_seen_max")))
+    if seen_before is not None:
+        bound = bound.withColumn("_seen_max", F.greatest("_seen_max", seen_before))
     limit = F.col("_seen_max") - F.make_dt_interval(F.lit(max_delay_days))
     return (reports.join(bound, "loaded_at")
             .withColumn("late", F.coalesce(F.col("reported_at") < limit, F.lit(False)))

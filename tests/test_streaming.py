@@ -6,8 +6,10 @@ import os
 from pyspark.sql import functions as F
 
 from riskscope.operators.history import quarantined_history, usable_history
+from riskscope.operators.lateness import daily_report_counts, flag_late_reports
 from riskscope.operators.profiles import candidates
 from riskscope.sources.tables import load_sources, read_table
+from riskscope.streaming.daily_reports import read_daily_reports, start_daily_reports
 from riskscope.streaming.history_ingest import read_batch_table, start_history_ingest
 from riskscope.streaming.option_rates import start_option_rates
 from riskscope.streaming.report_candidates import start_report_candidates
@@ -88,3 +90,17 @@ def test_report_stream_candidates_restart(spark, tiny_dir, scratch_dir):
     want = candidates(tables.subjects, tables.reports, tables.cases, tables.area_scores,
                       tables.intervention_options)
     assert multiset(got.select(*want.columns)) == multiset(want)
+
+
+def test_daily_reports_equal_the_batch_job_after_a_restart(spark, tiny_dir, scratch_dir):
+    reports = read_table(spark, tiny_dir, "reports")
+    landing, out = os.path.join(scratch_dir, "landing"), os.path.join(scratch_dir, "out")
+    middle = F.lit("2021-01-01").cast("date")
+    for part in (F.col("loaded_at") < middle, F.col("loaded_at") >= middle):
+        reports.where(part).write.mode("append").parquet(landing)
+        start_daily_reports(spark, landing, out, os.path.join(scratch_dir, "checkpoint")).awaitTermination()
+    flagged = flag_late_reports(reports)
+    assert multiset(read_daily_reports(spark, out)) == multiset(daily_report_counts(flagged))
+    late = spark.read.parquet(f"{out}/late").drop("batch_id")
+    assert multiset(late) == multiset(flagged.where("late").drop("late").select(late.columns))
+    assert spark.read.parquet(f"{out}/counts").select("batch_id").distinct().count() == 2
