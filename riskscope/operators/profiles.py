@@ -77,7 +77,7 @@ def subject_case_scores(subjects: DataFrame, reports: DataFrame, cases: DataFram
 
 
 def pair_with_options(profiles: DataFrame, options: DataFrame) -> DataFrame:
-    """Every profile row paired with every option row (the what-if expansion)."""
+    """Every row paired with every option (the what-if expansion); option_id comes first."""
     opts = options.select("option_id")
     n_options = opts.count()
     if n_options <= MAX_BROADCAST_OPTIONS:
@@ -88,9 +88,9 @@ def pair_with_options(profiles: DataFrame, options: DataFrame) -> DataFrame:
         salts = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         salted_opts = opts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         salted_profiles = profiles.withColumn(
-            "_salt", F.pmod(F.xxhash64(*PROFILE_COLUMNS), F.lit(salts)).cast("int"))
+            "_salt", F.pmod(F.xxhash64(*profiles.columns), F.lit(salts)).cast("int"))
         paired = salted_profiles.join(salted_opts, "_salt").drop("_salt")
-    return paired.select(*CANDIDATE_COLUMNS)
+    return paired.select("option_id", *profiles.columns)
 
 
 def candidates(subjects: DataFrame, reports: DataFrame, cases: DataFrame, area_scores: DataFrame,

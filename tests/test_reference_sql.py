@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskscope.plans import encoding, history, profiles, quality
+from riskscope.plans import comparison, encoding, history, profiles, quality
 from tests.helpers import assert_same_rows, duck
 
 CASES = [
@@ -33,6 +33,8 @@ CASES = [
     (quality.subjects_without_candidates, quality.SUBJECTS_WITHOUT_CANDIDATES_SQL),
     (quality.validate_minimum, quality.VALIDATE_MINIMUM_SQL),
     (quality.validate_all, quality.VALIDATE_ALL_SQL),
+    (comparison.scoring_input_shift, comparison.SCORING_INPUT_SHIFT_SQL),
+    (comparison.comparable_outcomes, comparison.COMPARABLE_OUTCOMES_SQL),
     (encoding.category_index, encoding.CATEGORY_INDEX_SQL),
     (encoding.label_index, encoding.LABEL_INDEX_SQL),
     (encoding.feature_slots, encoding.FEATURE_SLOTS_SQL),
