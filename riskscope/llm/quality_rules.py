@@ -3,8 +3,9 @@
 A document is described by two histograms: what kinds of characters it is made of, and how
 often it uses the words that are common in its language. Both are compared with references
 built from the whole corpus, one per language, by Jensen-Shannon distance (0: the same, 1:
-nothing in common). A document far from every language is lists, symbols, shouting or noise.
-Short texts scatter widely, so each comparison needs a minimum length.
+nothing in common). A document far from its own language and from every large one is lists,
+symbols, shouting or noise. Short texts scatter widely, so each comparison needs a minimum
+length. Languages with too few words for a reference are judged by their counts alone.
 
 The references are exact. A word that makes up ``COMMON_SHARE`` of a language does so in at least
 one of the parts that its documents are read in, so a first pass collects such words by part
@@ -27,6 +28,7 @@ from riskscope.llm.tables import read
 from riskscope.session import stored
 
 COMMON_SHARE = 0.004
+LEAST_WORDS = 5_000  # words of a language that make a reference
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MAX_CHARACTER_DISTANCE = 0.28
@@ -67,6 +69,9 @@ class LanguageReferences:
     words: np.ndarray
 
 
+NO_REFERENCES = LanguageReferences(np.zeros((0, len(_CLASSES) + 1)), {}, np.zeros((0, 1)))
+
+
 def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[str]]]:
     texts: dict[str, list[str]] = {}
     for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -81,9 +86,13 @@ def _counted(texts: list[str]) -> Counter:
     return words
 
 
-def language_references(docs: DataFrame, common_share: float = COMMON_SHARE) -> LanguageReferences:
-    """References from every document (lang, text, ...). Languages with less than
-    ``common_share`` of all words take none; their documents are compared with the others'."""
+def language_references(docs: DataFrame, common_share: float = COMMON_SHARE,
+                        least_words: int = LEAST_WORDS) -> dict[str, LanguageReferences]:
+    """What to compare the documents of each language with, from every document (lang, text, ...).
+
+    These are the references of all languages with ``common_share`` of all words or more, and the
+    language's own. Languages with fewer than ``least_words`` words have none and are left out.
+    """
     texts = docs.select("lang", "text")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,18 +136,33 @@ def language_references(docs: DataFrame, common_share: float = COMMON_SHARE) ->
                   .groupBy("lang", "at").agg(F.sum("n").alias("n")).where("n > 0"), "word-counts")
     words_of = sums.where(F.col("at") <= size).groupBy("lang").agg(F.sum("n").alias("words"))
     total = words_of.agg(F.sum("words")).first()[0] or 0
-    large = [r.lang for r in words_of.where(F.col("words") >= common_share * total)
-             .orderBy("lang").collect()]
-    table = np.zeros((len(large), size + 1 + len(_CLASSES) + 1))
-    for r in sums.where(F.col("lang").isin(large)).collect():
-        table[large.index(r.lang), r.at] = r.n
-    words = table[:, :size + 1]
-    common = np.flatnonzero((words[:, :size] >= common_share * words.sum(axis=1, keepdims=True))
-                            .any(axis=0))
-    names = list(vocabulary)
-    return LanguageReferences(
-        table[:, size + 1:], {names[c]: i for i, c in enumerate(common)},
-        np.column_stack([words[:, common], words.sum(axis=1) - words[:, common].sum(axis=1)]))
+    known = F.broadcast(words_of.where(F.col("words") >= least_words))
+    cells = sums.join(known, "lang")
+    needed = cells.where((F.col("at") >= size) | (F.col("n") >= common_share * F.col("words")))
+    cells = cells.join(F.broadcast(needed.select("at").distinct()), "at").collect()
+    totals = {r.lang: r.words for r in sorted(cells, key=lambda r: r.lang)}
+    row_of = {lang: i for i, lang in enumerate(totals)}
+    column_of = {at: i for i, at in enumerate(sorted({r.at for r in cells if r.at < size}))}
+    words = np.zeros((len(totals), len(column_of)))
+    characters = np.zeros((len(totals), len(_CLASSES) + 1))
+    for r in cells:
+        if r.at < size:
+            words[row_of[r.lang], column_of[r.at]] = r.n
+        elif r.at > size:
+            characters[row_of[r.lang], r.at - size - 1] = r.n
+    all_words, names = np.array(list(totals.values())), list(vocabulary)
+    names = [names[at] for at in column_of]
+
+    def references(rows: list[int]) -> LanguageReferences:
+        of, n = words[rows], all_words[rows]
+        common = np.flatnonzero((of >= common_share * n[:, None]).any(axis=0))
+        return LanguageReferences(
+            characters[rows], {names[c]: i for i, c in enumerate(common)},
+            np.column_stack([of[:, common], n - of[:, common].sum(axis=1)]))
+
+    large = [row_of[lang] for lang, n in totals.items() if n >= common_share * total]
+    of_large = references(large) if large else NO_REFERENCES
+    return {lang: of_large if i in large else references([*large, i]) for lang, i in row_of.items()}
 
 
 def _repeated_words(words: list[str]) -> int:
@@ -184,7 +208,13 @@ _COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_
             "base_failed boolean, character_distance double, word_distance double, kept boolean")
 
 
-def judge_documents(docs: DataFrame, references: LanguageReferences) -> DataFrame:
+def _judged(texts: pa.Array, langs: pa.Array,
+            references: dict[str, LanguageReferences]) -> list[tuple]:
+    return [judge(t.as_py() or "", references.get(lang or "", NO_REFERENCES))
+            for t, lang in zip(texts, langs.to_pylist())]
+
+
+def judge_documents(docs: DataFrame, references: dict[str, LanguageReferences]) -> DataFrame:
     """One row per row of ``docs``: its id, counts, distances and verdict. NULL text counts as
     empty and is rejected for its length; ids and repeated rows pass through."""
     schema = f"doc_id long, {_COLUMNS}"
@@ -194,12 +224,12 @@ def judge_documents(docs: DataFrame, references: LanguageReferences) -> DataFram
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [judge(t.as_py() or "", references) for t in batch.column(1)]
+            rows = _judged(batch.column(1), batch.column(2), references)
             columns = list(zip(*rows)) or [[]] * (len(types) - 1)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, f.type) for c, f in zip(columns, list(types)[1:]))],
                 schema=types)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(judged, schema)
+    return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(judged, schema)
 
 
 def with_quality(docs: DataFrame) -> DataFrame:
@@ -207,17 +237,17 @@ def with_quality(docs: DataFrame) -> DataFrame:
     Each row is judged on its own text, so repeated rows and NULL ids fare like any other."""
     references = language_references(docs)
 
-    def keep(texts: pa.ChunkedArray | pa.Array) -> pa.Array:
-        return pa.array([judge(t.as_py() or "", references)[-1] for t in texts], pa.bool_())
+    def keep(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        return pa.array([row[-1] for row in _judged(texts, langs, references)], pa.bool_())
     return _filtered(docs, keep)
 
 
-def _filtered(docs: DataFrame, keep: Callable[[pa.Array], pa.Array]) -> DataFrame:
-    at = docs.columns.index("text")
+def _filtered(docs: DataFrame, keep: Callable[[pa.Array, pa.Array], pa.Array]) -> DataFrame:
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(keep(batch.column(at)))
+            yield batch.filter(keep(batch.column(text), batch.column(lang)))
     return docs.mapInArrow(rows, docs.schema)
 
 

@@ -168,6 +168,22 @@ def test_quality_rules_keep_prose_and_count_exactly(spark):
     assert {r.doc_id for r in quality_rules.with_quality(docs).collect()} == {i for i, _ in good}
 
 
+def test_small_languages_are_compared_with_their_own(spark):
+    def foreign(seed, marks):  # prose in which other words and letters are common
+        return prose(seed, 200).translate(str.maketrans("abcdefghijklmnopqrstuvwxyz", marks))
+    small, tiny = "зыхвущфгнклмопрстэяжчшцйбд", "αβγδεζηθικλμνξοπρστυφχψωάέ"
+    long_text = prose(0, 20_000)
+    rows = [(i, long_text, "en") for i in range(110)]
+    rows += [(1_000 + i, foreign(i, small), "ru") for i in range(40)]
+    rows += [(2_000 + i, foreign(i, tiny), "el") for i in range(3)]
+    # Made-up noise, to be rejected where a reference exists.
+    noise = " ".join(f"#{i}$ *{i * 7}|" for i in range(150))
+    docs = spark.createDataFrame([*rows, (3_000, noise, "ru"), (3_001, noise, "en")],
+                                 "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_rules.with_quality(docs).collect()}
+    assert kept == {i for i, *_ in rows}
+
+
 def test_pages_are_laid_out():
     page = """<head><title>t</title></head><h1>Head</h1>x <b>bold<p>one<p hidden>no</p>two<br>three
     <table><tr><th>Name<th>N<tr><td>Ann<td>1<tr><td>Bartholomew<td>22</table><ol><li>a<li>b<ul><li>c</ul></ol>
