@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscope.llm.labelled import in_fold, labelled_sample
+from riskscope.llm.labelled import class_sizes, in_fold, labelled_sample
 from riskscope.llm.tables import read
 
 WINDOW_WORDS = 8
@@ -98,8 +98,13 @@ def _said_by_toxic_only(toxic: list[list[str]], ordinary: list[list[str]]) -> se
             if n >= least and n / len(toxic) >= 4 * in_ordinary[w] / max(1, len(ordinary))}
 
 
-def fit(rows: Iterable[tuple[str | None, int]]) -> CompressionClassifier:
-    """Train on (text, 1 if toxic else 0). Without both classes, all texts score the same."""
+def fit(rows: Iterable[tuple[str | None, int]],
+        sizes: tuple[int, int] | None = None) -> CompressionClassifier:
+    """Train on (text, 1 if toxic else 0). Without both classes, all texts score the same.
+
+    ``sizes`` are the numbers of ordinary and toxic documents that ``rows`` were sampled from, if
+    the classes were not sampled alike; probabilities then hold for all of these documents.
+    """
     split: tuple[list[list[str]], list[list[str]]] = ([], [])
     texts = [(text or "", label) for text, label in rows]
     for text, label in texts:
@@ -121,10 +126,12 @@ def fit(rows: Iterable[tuple[str | None, int]]) -> CompressionClassifier:
                    for saved, label in savings if any(s >= margin for s in saved))
 
     model.margin = max(range(2, 9), key=told_apart)
-    counts = [[0, 0] for _ in range(_MOST_HITS + 1)]
+    n_ordinary, n_toxic = sizes or (len(ordinary), len(toxic))
+    prior, at_least = n_toxic / (n_ordinary + n_toxic), 0.0
+    weight = ((1 - prior) * len(texts) / len(ordinary), prior * len(texts) / len(toxic))
+    counts = [[0.0, 0.0] for _ in range(_MOST_HITS + 1)]
     for saved, label in savings:
-        counts[min(_MOST_HITS, sum(s >= model.margin for s in saved))][label] += 1
-    prior, at_least = len(toxic) / len(texts), 0.0
+        counts[min(_MOST_HITS, sum(s >= model.margin for s in saved))][label] += weight[label]
     model.probability = []
     for clean, bad in counts:  # more hits never mean less
         at_least = max(at_least, (bad + prior) / (clean + bad + 1))
@@ -147,9 +154,10 @@ def toxicity_scores(spark: SparkSession, source_dir: str, folds: int = 4, held_o
                     threshold: float = 0.3) -> DataFrame:
     """Every document's toxicity; labels of the held-out fold are not learned from."""
     docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
-    sample = labelled_sample(docs, labels, "toxic", ~in_fold(F.col("doc_id"), folds, held_out),
-                             PER_CLASS)
-    model = fit((r.text, r.label) for r in sample.toLocalIterator())
+    usable = ~in_fold(F.col("doc_id"), folds, held_out)
+    sample = labelled_sample(docs, labels, "toxic", usable, PER_CLASS)
+    model = fit(((r.text, r.label) for r in sample.toLocalIterator()),
+                class_sizes(labels, "toxic", usable))
     return (score_toxicity(docs, model)
             .select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))

@@ -149,6 +149,15 @@ def test_toxic_text_scores_higher_on_held_out_rows():
     assert 0 <= model.score(None) <= 1
 
 
+def test_toxicity_does_not_depend_on_how_classes_were_sampled():
+    # Every second toxic document gives no sign of it.
+    rows = [(prose(i, 120) + (" you blorgface vextwit snargle" if i % 4 == 0 else ""), int(i % 2 == 0))
+            for i in range(240)]
+    even, rare = toxicity.fit(rows), toxicity.fit(rows, (11_400, 600))
+    assert even.score(prose(999, 120)) > 0.3
+    assert rare.score(prose(999, 120)) < 0.05 < 0.5 < rare.score(rows[0][0])
+
+
 def test_bad_lines_lower_quality_on_held_out_rows():
     rows = [(prose(i, 120) if i % 3 else "\n".join(["BUY!! NOW!! $$$ ***"] * 9), int(i % 3 > 0)) for i in range(150)]
     model = line_quality.fit(rows[:100])
