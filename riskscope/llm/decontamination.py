@@ -5,8 +5,10 @@ words under the ones of a fixed mask and ignores those under its zeros, so a sub
 under a zero does not hide a match. Equal hashes of a document and a benchmark item align the
 two texts; around that hit the aligned words are compared one by one, and the pair counts as
 a leak if some window of ``window`` words (the whole item if it is shorter) agrees in at least
-``min_share`` of its words. With the default masks, 997 of 1,000 windows of 20 words with four
-substituted words hold a hit.
+``min_share`` of its words. The default masks leave no gap: wherever the substituted words of
+such a window stand, one mask fits between them. Shorter items allow fewer substitutions and
+need shorter masks, which are only used if there are such items; items of less than five
+words must occur unchanged, and their mask is the whole item.
 
 Only built-in column functions are used. The benchmark's seeds are broadcast while there are
 at most ``MAX_BROADCAST_SEEDS`` of them; beyond that both sides are shuffled by hash, the
@@ -15,14 +17,15 @@ documents as ids and positions only, and the words are joined on for the hits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskscope.llm.tables import read
 
-MASKS = ("1101111", "101011011")
+#: Masks by the number of words from which an item uses them.
+MASKS = {5: ("111", "1011"), 10: ("1111", "10111"), 15: ("11111", "111011")}
 MAX_BROADCAST_SEEDS = 1_000_000  # 32 bytes each
 
 
@@ -32,38 +35,53 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeds(words: str, masks: Sequence[str]) -> Column:
+def masks_of(n_words: int, masks: Mapping[int, Sequence[str]] = MASKS) -> Sequence[str]:
+    """The masks for an item of so many words."""
+    least = max((n for n in masks if n <= n_words), default=None)
+    return ("1" * n_words,) if least is None else masks[least]
+
+
+def _seed(words: str, mask: str, at: Column) -> Column:
+    return F.xxhash64(F.lit(mask), *[F.get(words, at + F.lit(k))
+                                     for k, bit in enumerate(mask) if bit == "1"])
+
+
+def _seeds(words: str, masks: Iterable[str]) -> Column:
     """The seeds of every mask at every position; mask k starts at element k * size(words)."""
-    def of(mask: str) -> Column:
-        at = [i for i, bit in enumerate(mask) if bit == "1"]
-        return F.transform(words, lambda _, i: F.xxhash64(
-            F.lit(mask), *[F.get(words, i + F.lit(k)) for k in at]))
-    return F.concat(*[of(m) for m in masks])
+    return F.concat(*[F.transform(words, lambda _, i: _seed(words, m, i)) for m in masks])
+
+
+def _item_seeds(n_words: Column, used: Mapping[str, Sequence[int]], longest: int) -> Column:
+    """(seed, item_at) of the masks that an item uses, up to where each reaches the item's end."""
+    return F.flatten(F.array_compact(F.array(*[
+        F.when(F.least(n_words, F.lit(longest)).isin(sizes), F.transform(
+            F.sequence(F.lit(0), n_words - len(mask)),
+            lambda i: F.struct(_seed("item_words", mask, i).alias("seed"), i.alias("item_at"))))
+        for mask, sizes in used.items()])))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: Sequence[str] = MASKS,
+def find_leaks(docs: DataFrame, benchmark: DataFrame, masks: Mapping[int, Sequence[str]] = MASKS,
                window: int = 20, min_share: float = 0.8,
                max_broadcast: int = MAX_BROADCAST_SEEDS) -> DataFrame:
     """(doc_id, item_id, n_equal, n_compared): each leaked item once per document, with the
     best window's equal and compared words.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
-    Rows with a NULL id or text match nothing. Items shorter than the longest mask are common
-    phrases rather than test questions and match nothing. Repeated rows add no result rows.
+    Rows with a NULL id or text and items without words match nothing. Repeated rows add no
+    result rows.
     """
-    span = max(map(len, masks))
     items = (benchmark.where(F.col("item_id").isNotNull())
              .select("item_id", word_hashes(F.col("text")).alias("item_words"))
-             .where(F.size("item_words") >= span).distinct())
-    seeds = (items.select("item_id", "item_words",
-                          F.posexplode(_seeds("item_words", masks)).alias("k", "seed"))
-             .select("item_id", "seed", (F.col("k") % F.size("item_words")).alias("item_at"),
-                     F.size("item_words").alias("n"))
-             # Seeds that reach beyond the item's end would match other ends.
-             .where(F.col("item_at") <= F.col("n") - span).drop("n").distinct())
+             .where(F.size("item_words") > 0).distinct())
+    n_words, longest = F.size("item_words"), max(masks)
+    used: dict[str, list[int]] = {mask: [] for mask in masks[longest]}
+    for r in items.select(F.least(n_words, F.lit(longest)).alias("n")).distinct().collect():
+        for mask in masks_of(r.n, masks):
+            used.setdefault(mask, []).append(r.n)
+    seeds = items.select("item_id", F.inline(_item_seeds(n_words, used, longest))).distinct()
     words = (docs.where(F.col("doc_id").isNotNull())
              .select("doc_id", word_hashes(F.col("text")).alias("words")))
-    seeded = words.select("doc_id", "words", F.posexplode(_seeds("words", masks)).alias("k", "seed"))
+    seeded = words.select("doc_id", "words", F.posexplode(_seeds("words", used)).alias("k", "seed"))
     start = F.col("k") % F.size("words") - F.col("item_at")
     if seeds.count() <= max_broadcast:
         hits = (seeded.join(F.broadcast(seeds), "seed").join(F.broadcast(items), "item_id")

@@ -1,6 +1,7 @@
 """Operators against brute force, exact round trips or held-out rows, on rows built here."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -34,6 +35,29 @@ def test_leaks_are_found_with_changed_words(spark, max_broadcast):
     assert {r.doc_id for r in decontamination.without_leaks(docs, items).collect()} == {2, 4}
 
 
+def test_masks_fit_between_any_substituted_words():
+    for n in range(1, 21):
+        fits = [{at + k for k, bit in enumerate(mask) if bit == "1"}
+                for mask in decontamination.masks_of(n) for at in range(n - len(mask) + 1)]
+        for changed in itertools.combinations(range(n), n // 5):
+            assert any(fit.isdisjoint(changed) for fit in fits), (n, changed)
+
+
+@pytest.mark.parametrize("max_broadcast", [1_000_000, 0])
+def test_short_items_and_ends_of_items_are_found(spark, max_broadcast):
+    words = [f"w{i}" for i in range(15)]
+    sizes = [1, 3, 5, 8, 12, 15]
+    items = spark.createDataFrame([(n, " ".join(f"q{n}{w}" for w in words[:n])) for n in sizes] + [(99, "?!")],
+                                  "item_id long, text string")
+    docs = []
+    for n in sizes:  # copied alone, with as many words changed as may be, in the worst places
+        for k, changed in enumerate([(), (4, 7, 9), (0, 5, 6), (2, 5, 8)]):
+            changed = [c for c in changed if c < n][:n // 5]
+            docs.append((100 * n + k, " ".join("x" if i in changed else f"q{n}{w}" for i, w in enumerate(words[:n]))))
+    found = decontamination.find_leaks(documents(spark, docs), items, max_broadcast=max_broadcast).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == sorted((i, i // 100) for i, _ in docs)
+
+
 def test_pieces_equal_the_library():
     library = sentencepiece.SentencePieceProcessor(model_file=model_path())
     codec = piece_encoding.codec(model_path())
