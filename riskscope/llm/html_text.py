@@ -24,15 +24,18 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
 _SPACE = re.compile(r"[ \t\n\f\r]+")
+_ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
 _NOT_SHOWN = re.compile(
-    r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*|\S*)"
-    r"(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-_SPAN = re.compile(r"colspan\s*=\s*[\"']?(\d{1,3})", re.I)
+    r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_SPAN = re.compile(r"\s*(\d{1,3})")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 _HIDDEN = frozenset("head script style template noscript title iframe noembed noframes object "
-                    "audio video canvas svg datalist".split())
+                    "audio video canvas datalist".split())
+#: What an element of a drawing holds: shapes (True), drawn text (False) or a part of the page.
+_DRAWING = {"svg": True, "text": False, "foreignobject": None}
+_NOT_DRAWN = frozenset("defs symbol clippath mask pattern marker".split())
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _SPACED = frozenset("p ul ol dl table pre blockquote figure h1 h2 h3 h4 h5 h6 hr".split())
 _BLOCK = _SPACED | frozenset("address article aside body details dialog dd div dt fieldset figcaption "
@@ -48,6 +51,14 @@ _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}),
          **{t: (_PARTS, {"table"}) for t in ("thead", "tbody", "tfoot", "caption")}}
 
 
+def _attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; of repeated names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 class _Box:
     """Lines of text with pending blank lines and list indents."""
 
@@ -122,6 +133,7 @@ class _Page:
         self.tables: list[_Table] = []
         self.counters: list[int | None] = []
         self.pre = 0
+        self.drawing: bool | None = None  # as in _DRAWING
 
     @property
     def shown(self) -> bool:
@@ -150,9 +162,13 @@ class _Page:
         elif tag in _ENDS:
             self._end_until(*_ENDS[tag])
         if tag in _BLOCK:
+            if self.drawing is not None:
+                self._end_until({"svg"}, {"foreignobject"})
             self._end_until({"p"}, {"table", "td", "th", "button", "object", "caption"})
-        shown = self.shown and tag not in _HIDDEN and not (
-            attributes and _NOT_SHOWN.search(attributes))
+        values = _attributes(attributes) if attributes else {}
+        shown = (self.shown and tag not in _HIDDEN and "hidden" not in values
+                 and not _NOT_SHOWN.search(values.get("style", ""))
+                 and not (self.drawing is not None and tag in _NOT_DRAWN))
         if tag == "br":
             if shown:
                 self.boxes[-1].end_line(always=True)
@@ -182,13 +198,22 @@ class _Page:
             elif tag == "tr":
                 self.tables[-1].rows.append([])
             elif tag in _CELLS:
-                span = _SPAN.search(attributes)
+                span = _SPAN.match(values.get("colspan", ""))
                 saved = max(1, int(span[1])) if span else 1
                 self.boxes.append(_Box())
             elif tag == "pre":
                 self.pre += 1
+            elif tag in _DRAWING:
+                saved = self.drawing
+                if tag == "svg" or saved is not None:
+                    self.drawing = _DRAWING[tag]
+                if self.drawing is False:  # labels stand apart
+                    box.write(" ", False)
         if tag not in _VOID:
+            closed = attributes.endswith("/") and (tag == "svg" or self.drawing is not None)
             self.open.append((tag, shown, saved))
+            if closed:
+                self._end()
 
     def _end(self) -> None:
         tag, shown, saved = self.open.pop()
@@ -214,6 +239,10 @@ class _Page:
             box.gap = True
         elif tag == "pre":
             self.pre -= 1
+        elif tag in _DRAWING:
+            if self.drawing is False:
+                box.write(" ", False)
+            self.drawing = saved
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -229,7 +258,7 @@ class _Page:
                     break
 
     def text(self, text: str) -> None:
-        if self.shown and text and (self.pre or not (self.open and self.open[-1][0] in
+        if self.shown and not self.drawing and text and (self.pre or not (self.open and self.open[-1][0] in
                                                      ("table", "tr", "thead", "tbody", "tfoot"))
                                     or text.strip()):
             self.boxes[-1].write(unescape(text), bool(self.pre))

@@ -228,6 +228,15 @@ def test_pages_are_laid_out():
     assert html_text.render("<div>" * 5_000 + "deep") == "deep"
 
 
+def test_only_hidden_elements_are_left_out():
+    assert html_text.render("""<p title="A hidden gem">one<div class="menu hidden wide">two</div>
+        <div data-style="display:none" title='a style="display:none"'>three</div><p HIDDEN>no<p hidden="">no
+        <p class=a style='color:red; Display : none'>no""") == "one\n\ntwo\nthree"
+    assert html_text.render("""<p>Sales <svg width="9"><title>no</title><defs><text>no</text></defs> <path d="M0"/>
+        <g><text x="1">May</text><text>Ju<tspan>ne</tspan></text></g></svg> rose<svg> <path/> </svg>.<p>end""") == (
+        "Sales May June rose.\n\nend")
+
+
 def test_odd_and_empty_tables(spark):
     odd = odd_documents(spark)
     items = spark.createDataFrame([(1, prose(4, 30)), (None, None)], "item_id long, text string")
