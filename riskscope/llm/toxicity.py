@@ -115,7 +115,7 @@ def fit(rows: Iterable[tuple[str | None, int]],
     codes, only = _Codes(), _said_by_toxic_only(toxic, ordinary)
     model = CompressionClassifier(
         _trained([b"".join(codes[w] for w in words[i:i + 32])
-                  for words in ordinary for i in range(0, len(words), 32)][:20_000], _ORDINARY_BYTES),
+                  for words in ordinary for i in range(0, len(words), 32)], _ORDINARY_BYTES),
         _trained([s for words in toxic if (s := b"".join(codes[w] for w in words if w in only))],
                  _TOXIC_BYTES))
     savings = [(model.savings(text), label) for text, label in texts]

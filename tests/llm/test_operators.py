@@ -182,6 +182,13 @@ def test_toxicity_does_not_depend_on_how_classes_were_sampled():
     assert rare.score(prose(999, 120)) < 0.05 < 0.5 < rare.score(rows[0][0])
 
 
+def test_ordinary_text_after_a_long_document_is_learned():
+    later = "later phrases about gardens rivers mountains harbours"
+    toxic = [(prose(i, 60) + " you blorgface vextwit snargle", 1) for i in range(20)]
+    model = toxicity.fit([("one two three four " * 160_000, 0), *[(later, 0)] * 10_000, *toxic])
+    assert xxhash.xxh64_digest(b"garde") in model.ordinary
+
+
 def test_bad_lines_lower_quality_on_held_out_rows():
     rows = [(prose(i, 120) if i % 3 else "\n".join(["BUY!! NOW!! $$$ ***"] * 9), int(i % 3 > 0)) for i in range(150)]
     model = line_quality.fit(rows[:100])
