@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskscope.llm.labelled import in_fold, labelled_sample
+from riskscope.llm.labelled import class_sizes, in_fold, labelled_sample
 from riskscope.llm.tables import read
 
 PER_CLASS = 2_000  # labelled documents of each class that the model is fitted on
@@ -117,9 +117,11 @@ class LineModel:
         return 1 / (1 + np.exp(-(slope * raw + offset)))
 
 
-def fit(rows: Sequence[tuple[str | None, int]], steps: int = 150, penalty: float = 1e-4) -> LineModel:
+def fit(rows: Sequence[tuple[str | None, int]], steps: int = 150, penalty: float = 1e-4,
+        sizes: tuple[int, int] | None = None) -> LineModel:
     """Fit on (text, 1 if good else 0): the lines of a document carry its label. Classes weigh
-    the same whatever their size."""
+    the same for the lines, whatever their size. ``sizes`` are the numbers of bad and good
+    documents that ``rows`` were sampled from, if not alike; the final curve holds for these."""
     documents = [line_features(text or "") for text, _ in rows]
     labels = np.array([label for _, label in rows], np.float64)
     model = LineModel(np.zeros(3 * _N), np.zeros((2, 2)))
@@ -145,17 +147,19 @@ def fit(rows: Sequence[tuple[str | None, int]], steps: int = 150, penalty: float
         spread = 0.99 * spread + 0.01 * gradient ** 2
         theta -= 0.1 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-8)
     model.weights, model.change = theta[:-4], theta[-4:].reshape(2, 2)
-    model.curve = _logistic(model.raw(documents), labels)
+    good = sizes[1] / sum(sizes) if sizes else share
+    weights = np.where(labels == 1, good / share, (1 - good) / (1 - share))
+    model.curve = _logistic(model.raw(documents), labels, weights)
     return model
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
+def _logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the curve through labels ``y`` at ``x``, by Newton's method."""
     design, beta = np.column_stack([x, np.ones_like(x)]), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        curvature = design.T @ (design * (p * (1 - p))[:, None]) + 0.1 * np.eye(2)
-        beta -= np.linalg.solve(curvature, design.T @ (p - y) + 0.1 * beta)
+        curvature = design.T @ (design * (weights * p * (1 - p))[:, None]) + 0.1 * np.eye(2)
+        beta -= np.linalg.solve(curvature, design.T @ (weights * (p - y)) + 0.1 * beta)
     return float(max(beta[0], 0.0)), float(beta[1])
 
 
@@ -176,9 +180,10 @@ def quality_scores(spark: SparkSession, source_dir: str, folds: int = 5, held_ou
                    threshold: float = 0.3) -> DataFrame:
     """Every document's quality; labels of the held-out fold are not learned from."""
     docs, labels = read(spark, source_dir, "documents"), read(spark, source_dir, "labels")
-    sample = labelled_sample(docs, labels, "quality", ~in_fold(F.col("doc_id"), folds, held_out),
-                             PER_CLASS)
-    model = fit([(r.text, r.label) for r in sample.toLocalIterator()])
+    usable = ~in_fold(F.col("doc_id"), folds, held_out)
+    sample = labelled_sample(docs, labels, "quality", usable, PER_CLASS)
+    model = fit([(r.text, r.label) for r in sample.toLocalIterator()],
+                sizes=class_sizes(labels, "quality", usable))
     return (score_quality(docs, model)
             .select("doc_id", in_fold(F.col("doc_id"), folds, held_out).alias("held_out"), "score",
                     (F.col("score") >= threshold).cast("int").alias("predicted")))

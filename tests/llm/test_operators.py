@@ -197,6 +197,14 @@ def test_bad_lines_lower_quality_on_held_out_rows():
     assert 0 <= scores[-1] == scores[-2] <= 1
 
 
+def test_quality_does_not_depend_on_how_classes_were_sampled():
+    # Every second bad document looks good.
+    rows = [(prose(i, 120) if i % 4 else "\n".join(["BUY!! NOW!! $$$ ***"] * 9), i % 2) for i in range(200)]
+    even, mostly_good = line_quality.fit(rows), line_quality.fit(rows, sizes=(500, 9_500))
+    text = [prose(999, 120)]
+    assert even.scores(text)[0] < 0.8 and mostly_good.scores(text)[0] > 0.9
+
+
 def test_quality_rules_keep_prose_and_count_exactly(spark):
     good, bad = [(i, prose(i, 200)) for i in range(40)], [(99, "$$$ ### " * 100), (98, "a b c " * 60)]
     docs = documents(spark, good + bad + [(97, "x\nx\n \nx # y")])
