@@ -271,3 +271,19 @@ def test_option_effects_recover_planted_effects(spark):
     assert found[3].adjusted_rate == pytest.approx(0.55, abs=0.025)
     overall = sum(r.observed_rate * r.n_rows for r in found.values()) / 30_000
     assert found[3].effect == pytest.approx(found[3].adjusted_rate - overall)
+
+
+def test_option_effect_models_are_fitted_until_they_converge(spark):
+    import numpy as np
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.linalg import Vectors
+
+    from riskscope.operators import effects
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 20)).cumsum(axis=1)  # strongly correlated inputs need many passes
+    yes = x[:, 19] - x[:, 17] + rng.normal(size=400) > 0
+    rows = spark.createDataFrame([(Vectors.dense(a), float(b)) for a, b in zip(x.tolist(), yes)],
+                                 ["features", "label"]).coalesce(1).cache()
+    found, converged = (LogisticRegression(**settings).fit(rows).coefficients.toArray() for settings in
+                        (effects._FIT, effects._FIT | {"maxIter": 1000, "tol": 1e-10}))
+    assert np.abs(found - converged).max() < 0.005
