@@ -138,9 +138,7 @@ class PieceCodec:
         if (found := self.words.get(word)) is None:
             if (found := self.older_words.get(word)) is None:
                 ids = self._encode_word(word)
-                whole = self.characters.issuperset(word)
-                found = (tuple(ids), ",".join([self.decimal[i] for i in ids]),
-                         word if whole else self._joined(ids))
+                found = (tuple(ids), ",".join([self.decimal[i] for i in ids]), self._joined(ids))
             if len(word) <= _LONG:
                 if len(self.words) >= CACHE_WORDS:
                     self.older_words, self.words = self.words, {}

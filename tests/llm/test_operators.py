@@ -72,6 +72,13 @@ def test_pieces_equal_the_library():
         assert codec.round_trip(text) == (len(ids), ",".join(map(str, ids)), library.decode(ids))
 
 
+def test_round_trips_show_encoding_faults():
+    codec = piece_encoding.PieceCodec(model_path())
+    encode = codec._encode_word
+    codec._encode_word = lambda word: encode(word)[:-1]
+    assert codec.round_trip("several plain words")[2] == codec.decode(codec.encode("several plain words"))
+
+
 def brute_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
