@@ -9,7 +9,7 @@ bitfield of positions from which no encoding exists keeps it from trying them ag
 
 In these models a piece holds the word mark only at its start (runs of marks apart), so no
 merge crosses from one word into the next. Texts are therefore encoded word by word, and the
-encodings of recent words are kept, up to twice ``CACHE_WORDS`` in a process.
+encodings of recent words are kept, up to twice ``CACHE_WORDS``, until the task is over.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 import ahocorasick
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from riskscope.llm.tables import read
 
 MODEL = "piece_bpe_32k.model"
-CACHE_WORDS = 300_000
+CACHE_WORDS = 150_000
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|^[^{MARK}]+")
 _OUTPUT_IDS = 500_000  # about as many ids are handed on at a time
@@ -196,6 +197,16 @@ def codec(model_path: str) -> PieceCodec:
     return PieceCodec(model_path)
 
 
+@contextmanager
+def _task_codec(model_path: str) -> Iterator[PieceCodec]:
+    """The codec for one task. Its words are let go at the end, as a process serves many tasks."""
+    c = codec(model_path)
+    try:
+        yield c
+    finally:
+        c.words, c.older_words = {}, {}
+
+
 def _sha256(text: str) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()
 
@@ -206,18 +217,18 @@ def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
     NULL text counts as empty and has no ids. Ids and repeated rows pass through.
     """
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c = codec(model_path)
-        for batch in batches:
-            first, ids, size = 0, [], 0
-            for row, text in enumerate(batch.column(1)):
-                ids.append(c.encode(text.as_py() or ""))
-                size += len(ids[-1])
-                if size >= _OUTPUT_IDS or row == batch.num_rows - 1:
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(first, len(ids)), pa.array(ids, pa.list_(pa.int32())),
-                         pa.array(list(map(c.decode, ids)), pa.string())],
-                        ["doc_id", "ids", "decoded"])
-                    first, ids, size = row + 1, [], 0
+        with _task_codec(model_path) as c:
+            for batch in batches:
+                first, ids, size = 0, [], 0
+                for row, text in enumerate(batch.column(1)):
+                    ids.append(c.encode(text.as_py() or ""))
+                    size += len(ids[-1])
+                    if size >= _OUTPUT_IDS or row == batch.num_rows - 1:
+                        yield pa.RecordBatch.from_arrays(
+                            [batch.column(0).slice(first, len(ids)), pa.array(ids, pa.list_(pa.int32())),
+                             pa.array(list(map(c.decode, ids)), pa.string())],
+                            ["doc_id", "ids", "decoded"])
+                        first, ids, size = row + 1, [], 0
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         encoded, "doc_id long, ids array<int>, decoded string")
 
@@ -227,14 +238,14 @@ def digest_encodings(docs: DataFrame, model_path: str) -> DataFrame:
     :func:`encode_documents` would encode it; hashes are of the ids in decimal, joined by
     commas, and of the decoded text in UTF-8."""
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c = codec(model_path)
-        for batch in batches:
-            found = [c.round_trip(t.as_py() or "") for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([f[0] for f in found], pa.int64()),
-                 pa.array([_sha256(f[1]) for f in found], pa.string()),
-                 pa.array([_sha256(f[2]) for f in found], pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        with _task_codec(model_path) as c:
+            for batch in batches:
+                found = [c.round_trip(t.as_py() or "") for t in batch.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([f[0] for f in found], pa.int64()),
+                     pa.array([_sha256(f[1]) for f in found], pa.string()),
+                     pa.array([_sha256(f[2]) for f in found], pa.string())],
+                    ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 

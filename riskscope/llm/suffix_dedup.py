@@ -16,7 +16,8 @@ by the ``length - 16`` bytes that follow them. As suffixes of a bucket are align
 anchor, the next sample position is equally far from both sides of any comparison (one residue
 covers all differences), so sixteen bytes and one rank decide it.
 
-*Memory.* A task holds one batch of buckets. Anchors with more than ``max_bucket`` places are
+*Memory.* A task holds one batch of buckets and sorts a bounded number of suffixes at a time, those
+equally far from their anchors together. Anchors with more than ``max_bucket`` places are
 not gathered: each of their suffixes is named by a 128-bit hash, and names are counted.
 Copies of whole texts are recognised by their digest, and one of them stands for all.
 """
@@ -43,6 +44,7 @@ _STEP = 16
 _BUFFER = 1 << 20
 _PLACE = np.uint64((1 << 24) - 1)
 _BATCH_BYTES = 4_000_000
+_SUFFIXES = 400_000  # sorted at once, at about 100 bytes of memory each
 _ODD, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _BYTES = np.random.default_rng(7).integers(0, 2**63, 256, np.uint64)
 
@@ -149,21 +151,11 @@ def _contexts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows), types)), names)
 
 
-def _repeats(bucket: np.ndarray, anchor: np.ndarray, contexts: list[bytes],
-             length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(context, start, end) of the byte runs, relative to their context, that repeats cover.
-
-    ``anchor`` is where a context's anchor lies in it.
-    """
-    data = np.frombuffer(b"".join(contexts), np.uint8)
-    sizes = np.array([len(c) for c in contexts], np.int64)
-    offset = np.cumsum(sizes) - sizes
-    n = sizes - length + 1
-    of = np.repeat(np.arange(len(contexts)), n)
-    start = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    back = anchor[of] - start
+def _repeated(bucket: np.ndarray, back: np.ndarray, suffix: np.ndarray, data: np.ndarray,
+              length: int) -> np.ndarray:
+    """Which suffixes of ``data`` start with a string that another of the same bucket and distance
+    ``back`` to its anchor starts with."""
     head = back % _STEP
-    suffix = offset[of] + start
     sample, at_sample = np.unique(suffix + head, return_inverse=True)
     rows = np.lib.stride_tricks.sliding_window_view(data, length - _STEP)[sample]
     ranks = np.unique(rows.view(f"V{length - _STEP}").ravel(), return_inverse=True)[1]
@@ -171,18 +163,43 @@ def _repeats(bucket: np.ndarray, anchor: np.ndarray, contexts: list[bytes],
     for k in range(_STEP):
         byte = data[suffix + k + (length - _STEP) * (k >= head)]
         rest[k // 8] = rest[k // 8] << np.uint64(8) | byte
-    aligned = (bucket[of] * (length + 1) + back) * len(sample) + ranks[at_sample]
+    aligned = (bucket * (length + 1) + back) * len(sample) + ranks[at_sample]
     order = np.lexsort((rest[1], rest[0], aligned))
     same = np.ones(max(0, len(order) - 1), bool)
     for key in (aligned, rest[0], rest[1]):
         same &= key[order[1:]] == key[order[:-1]]
-    repeated = np.zeros(len(order) + 1, bool)
+    repeated = np.zeros(len(order), bool)
     repeated[order[1:][same]] = True
     repeated[order[:-1][same]] = True
-    repeated = repeated[:-1]
-    before = np.concatenate(([False], repeated[:-1] & (of[1:] == of[:-1])))
-    after = np.append(repeated[1:] & (of[1:] == of[:-1]), False)
-    opens, closes = np.flatnonzero(repeated & ~before), np.flatnonzero(repeated & ~after)
+    return repeated
+
+
+def _repeats(bucket: np.ndarray, anchor: np.ndarray, contexts: list[bytes], length: int,
+             at_once: int = _SUFFIXES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(context, start, end) of the byte runs, relative to their context, that repeats cover.
+
+    ``anchor`` is where a context's anchor lies in it. Only suffixes equally far from their anchors
+    can be equal, so they are sorted by ranges of that distance, about ``at_once`` at a time. A range
+    begins at a multiple of the sample's step and thus has all samples it needs.
+    """
+    data = np.frombuffer(b"".join(contexts), np.uint8)
+    sizes = np.array([len(c) for c in contexts], np.int64)
+    offset = np.cumsum(sizes) - sizes
+    n = sizes - length + 1
+    of = np.repeat(np.arange(len(contexts), dtype=np.int32), n)
+    start = (np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)).astype(np.int32)
+    step = ((anchor[of] - start) // _STEP).astype(np.int32)
+    part = np.cumsum(np.bincount(step)) // at_once  # of each step; steps of one part are sorted together
+    repeated = np.zeros(len(of), bool)
+    for k in np.unique(part):
+        first, last = np.searchsorted(part, k), np.searchsorted(part, k, "right")
+        own = np.flatnonzero((step >= first) & (step < last))
+        if len(own):
+            context, at = of[own], start[own].astype(np.int64)
+            repeated[own] = _repeated(bucket[context], anchor[context] - at, offset[context] + at, data, length)
+    linked = repeated[1:] & repeated[:-1] & (of[1:] == of[:-1])
+    opens = np.flatnonzero(repeated & ~np.concatenate(([False], linked)))
+    closes = np.flatnonzero(repeated & ~np.append(linked, False))
     return of[opens], start[opens], start[closes] + length
 
 

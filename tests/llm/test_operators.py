@@ -12,6 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from riskscope.llm import (decontamination, html_text, line_quality, piece_encoding, quality_rules,
                            sharding, simhash, suffix_dedup, toxicity, url_filters)
 from tests.llm.rows import documents, odd_documents, prose
@@ -282,3 +283,31 @@ def test_odd_and_empty_tables(spark):
         assert html_text.extract_text(table).count() == table.count()
         assert url_filters.judge_urls(table, spark.createDataFrame(
             [("b", "/", None)], "host string, path string, verdict string")).count() == table.count()
+
+
+def test_repeats_do_not_depend_on_how_many_suffixes_are_sorted_at_once():
+    rng = random.Random(8)
+    shared = [bytes(rng.choices(b"ab c", k=700)) for _ in range(6)]
+    contexts = [bytes(rng.choices(b"ab", k=rng.randint(0, 30))) + rng.choice(shared) for _ in range(60)]
+    anchor = np.array([len(c) - rng.choice([300, 320]) for c in contexts])
+    bucket = np.sort(np.array([rng.randint(0, 2) for _ in contexts]))
+    whole = suffix_dedup._repeats(bucket, anchor, contexts, 400, 10**9)
+    assert len(whole[0]) > 10
+    for at_once in (1, 500, 5000):
+        parts = suffix_dedup._repeats(bucket, anchor, contexts, 400, at_once)
+        assert all((x == y).all() for x, y in zip(whole, parts))
+
+
+def test_corpus_pipeline_on_a_small_corpus(spark, tmp_path):
+    texts = [prose(i, 400) for i in range(30)]
+    passage = prose(99, 120)
+    item = prose(77, 30)
+    texts += [texts[3], texts[4] + " more", texts[5][:900] + " " + passage + " " + texts[6][900:],
+              texts[7][:900] + " " + passage + " " + texts[8][900:], texts[9][:1000] + " " + item, "too short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    decoded = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert set(range(30)) - {5, 7, 9} <= decoded.keys()
+    assert not decoded.keys() & {30, 31, 34, 35, 36}
+    assert not any(passage in text or item in text for text in decoded.values())
+    assert decoded[0] == texts[0]
