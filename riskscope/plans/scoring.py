@@ -274,7 +274,8 @@ def write_scores(tables: SourceTables, cohort: DataFrame, output_dir: str, run_i
     """Score a cohort held out together and append the rows to ``output_dir`` by run.
 
     Rows are written in ``batches`` groups of subjects, each its own committed append, under
-    the partition ``run_id``. A rerun with the same run id and cohort skips subjects already
+    the partition ``run_id``. A subject's rows share one file, so a write that stops halfway leaves
+    all of them or none. A rerun with the same run id and cohort skips subjects already
     written and scores the others with the forest of the first attempt, saved in the run's
     folder. Another cohort gets a forest of its own, which must not have learned from it. The
     run's folder also receives ``counts`` (total, training and scored rows) and ``left_out``
@@ -293,7 +294,7 @@ def write_scores(tables: SourceTables, cohort: DataFrame, output_dir: str, run_i
                      .select(*PREDICTION_COLUMNS, F.lit(run_id).alias("run_id")), "scores")
     batch = F.pmod(F.xxhash64("subject_id"), F.lit(batches))
     for b in range(batches):
-        (pending.where(batch == b).write.mode("append").partitionBy("run_id").parquet(output_dir))
+        (pending.where(batch == b).repartition("subject_id").write.mode("append").partitionBy("run_id").parquet(output_dir))
     return run
 
 
