@@ -32,8 +32,8 @@ FREQUENT = 200_000
 BLOCK = 2048  # words and endings exchanged by one task
 ENDINGS = 1 << 16
 _HISTORY = 5.0  # weight of a class's overall share beside what follows the class before
-_FLUSH = 500_000  # different words or pairs that a task counts before handing them on
-_BATCH_BYTES = 4_000_000  # of text turned into numbers at once
+_FLUSH = 250_000  # different words or pairs that a task counts before handing them on
+_BATCH_BYTES = 1_500_000  # of text turned into numbers at once
 
 
 def words_of(text: str | None) -> list[bytes]:

@@ -37,7 +37,7 @@ from riskscope.session import stored
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 4096  # bytes of a text merged by one pair of pointers
-_BATCH_BYTES = 2_000_000  # of text tokenized at once
+_BATCH_BYTES = 700_000  # of text tokenized at once
 _MARK = "▁"
 # How byte-level models of this family divide text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
