@@ -6,11 +6,17 @@ are not shown (scripts, styles, the head, ``hidden``, ``display:none``) contribu
 Every other text is kept: blocks start on lines of their own, with a blank line between
 paragraphs; list items get a dash or a number; table cells are padded so that columns align;
 preformatted text keeps its spaces.
+
+Time and output grow in step with a page, however broken or hostile it is: places of open elements
+are looked up and not searched, unclosed quotes are looked into a few times only, and a column is no
+wider than ``_WIDEST`` characters, beyond which a cell pushes the next ones aside.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 
@@ -20,9 +26,11 @@ from pyspark.sql import functions as F
 
 from riskscope.llm.tables import read
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>", re.S)
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_QUOTED = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+")
+_PATIENCE = 20  # unclosed quotes in a page that are looked into; then a tag ends at the first >
+_WIDEST = 80
+_PADDING = 20  # times a table row's text that its cells may be padded to
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 _ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"']\S*)))?")
 _NOT_SHOWN = re.compile(
@@ -114,21 +122,26 @@ class _Table:
             at = 0
             for text, span in row:
                 if span == 1:
-                    widths[at] = max([widths.get(at, 0), *map(len, text)])
+                    widths[at] = max([widths.get(at, 0), *(n for t in text if (n := len(t)) <= _WIDEST)])
                 at += span
         for row in self.rows:
-            for k in range(max((len(text) for text, _ in row), default=0)):
-                out, at = [], 0
-                for text, span in row:
-                    width = sum(widths.get(c, 0) for c in range(at, at + span)) + 2 * (span - 1)
-                    out.append((text[k] if k < len(text) else "").ljust(width))
-                    at += span
-                yield "  ".join(out).rstrip()
+            cells, at = [], 0
+            for text, span in row:
+                known = [widths[c] + 2 for c in range(at, at + span) if c in widths]
+                cells.append((text, max(sum(known) - 2, 0)))
+                at += span
+            tall = max((len(text) for text, _ in cells), default=0)
+            if tall * sum(width for _, width in cells) > _PADDING * (100 + sum(len(t) for text, _ in cells for t in text)):
+                yield from (line for text, _ in cells for line in text)  # one cell below the other
+                continue
+            for k in range(tall):
+                yield "  ".join([(text[k] if k < len(text) else "").ljust(width) for text, width in cells]).rstrip()
 
 
 class _Page:
     def __init__(self) -> None:
         self.open: list[tuple[str, bool, object]] = []  # tag, shown, what its end restores
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of each tag among them
         self.boxes = [_Box()]
         self.tables: list[_Table] = []
         self.counters: list[int | None] = []
@@ -139,15 +152,16 @@ class _Page:
     def shown(self) -> bool:
         return not self.open or self.open[-1][1]
 
+    def _last(self, tags: frozenset | set) -> int:
+        """The place of the innermost open element with one of the tags, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
     def _end_until(self, ends: frozenset | set, barrier: set) -> None:
         """End the open elements down to the outermost one in ``ends`` within the barrier."""
-        last = None
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] in barrier:
-                break
-            if self.open[k][0] in ends:
-                last = k
-        while last is not None and len(self.open) > last:
+        inside = self._last(barrier)
+        outermost = min((self.places[t][k] for t in ends
+                         if (k := bisect_right(self.places[t], inside)) < len(self.places[t])), default=None)
+        while outermost is not None and len(self.open) > outermost:
             self._end()
 
     def start(self, tag: str, attributes: str) -> None:
@@ -211,12 +225,14 @@ class _Page:
                     box.write(" ", False)
         if tag not in _VOID:
             closed = attributes.endswith("/") and (tag == "svg" or self.drawing is not None)
+            self.places[tag].append(len(self.open))
             self.open.append((tag, shown, saved))
             if closed:
                 self._end()
 
     def _end(self) -> None:
         tag, shown, saved = self.open.pop()
+        self.places[tag].pop()
         if not shown:
             return
         if tag in _CELLS:
@@ -247,15 +263,11 @@ class _Page:
     def end(self, tag: str) -> None:
         if tag == "br":
             self.start("br", "")
-        elif any(t == tag for t, *_ in self.open):
-            barrier = set() if tag in _PARTS or tag in ("table", "body", "html") else _CELLS
-            for k in range(len(self.open) - 1, -1, -1):
-                if self.open[k][0] == tag:
-                    while len(self.open) > k:
-                        self._end()
-                    break
-                if self.open[k][0] in barrier or (tag in _PARTS and self.open[k][0] == "table"):
-                    break
+        elif self.places[tag]:
+            barrier = {"table"} if tag in _PARTS else set() if tag in ("table", "body", "html") else _CELLS
+            place = self.places[tag][-1]
+            while place > self._last(barrier) and len(self.open) > place:
+                self._end()
 
     def text(self, text: str) -> None:
         if self.shown and not self.drawing and text and (self.pre or not (self.open and self.open[-1][0] in
@@ -272,28 +284,41 @@ class _Page:
 
 def render(html: str | None) -> str:
     """The visible text of a page; NULL and pages without visible text give an empty text."""
-    html, page, at = html or "", _Page(), 0
-    while (m := _TOKEN.search(html, at)) is not None:
+    html, page = html or "", _Page()
+    at = look = 0  # what is read, and where the next tag may start
+    last, patience = html.rfind(">"), _PATIENCE
+    while (m := _TOKEN.search(html, look)) is not None:
+        look = stop = m.end()
+        if m[2] is not None:
+            if look > last:
+                continue  # nothing closes it, so it is text
+            if patience:
+                stop = _QUOTED.match(html, look).end()
+            if not patience or html[stop:stop + 1] != ">":
+                patience -= bool(patience)
+                stop = html.index(">", look)
         page.text(html[at:m.start()])
-        at = m.end()
+        attributes, at = html[look:stop], stop + (m[2] is not None)
+        look = at
         if m[2] is None:
             continue
         tag = m[2].lower()
         if m[1]:
             page.end(tag)
             continue
-        page.start(tag, m[3] or "")
+        page.start(tag, attributes)
         if tag in _RAW:  # up to its end tag, nothing in it is a tag
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.I).search(html, at)
             page.text(html[at:close.start() if close else len(html)])
-            at = close.end() if close else len(html)
+            at = look = close.end() if close else len(html)
             page.end(tag)
     page.text(html[at:])
     return page.finish()
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """(page_id, text) for every row of ``pages`` (page_id, html, ...); repeated rows stay."""
+    """(page_id, text) for every row of ``pages`` (page_id, html, ...); repeated rows stay. A NULL page
+    has an empty text."""
     def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(

@@ -7,9 +7,10 @@ nothing in common). A document far from its own language and from every large on
 symbols, shouting or noise. Short texts scatter widely, so each comparison needs a minimum
 length. Languages with too few words for a reference are judged by their counts alone.
 
-The references are exact. A word that makes up ``COMMON_SHARE`` of a language does so in at least
-one of the parts that its documents are read in, so a first pass collects such words by part
-and a second pass counts them everywhere.
+The references are exact. A first pass finds the words that may be common in a language: each part of
+its documents hands on only its most frequent words, less the count of the first word left out.
+No word loses more than a small share of the language by that, however many parts there are, so
+the sums tell which words to keep. A second pass counts these everywhere.
 """
 
 from __future__ import annotations
@@ -95,23 +96,36 @@ def language_references(docs: DataFrame, common_share: float = COMMON_SHARE,
     """
     texts = docs.select("lang", "text")
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_handed_on = int(2 / common_share)  # what a word loses is then under half the share asked for
+
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part: dict[str, Counter] = {}
 
-        def common() -> pa.RecordBatch:
-            found = [w for words in part.values() for least in [common_share * words.total()]
-                     for w, n in words.items() if n >= least]
+        def handed_on() -> pa.RecordBatch:
+            rows = []
+            for lang, words in part.items():
+                rows.append((lang, None, words.total()))
+                top = words.most_common(n_handed_on + 1)
+                less = top.pop()[1] if len(top) > n_handed_on else 0
+                rows += [(lang, word, n - less) for word, n in top if n > less]
             part.clear()
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["word"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.string(), pa.string(), pa.int64()))],
+                ["lang", "word", "n"])
 
         for batch in batches:
             for lang, of_lang in _by_language(batch):
                 part.setdefault(lang, Counter()).update(_counted(of_lang))
             if sum(map(len, part.values())) > _PART_WORDS:
-                yield common()
-        yield common()
-
-    found = texts.mapInArrow(candidates, "word string").distinct().collect()
+                yield handed_on()
+        yield handed_on()
+
+    least = stored(texts.mapInArrow(frequent, "lang string, word string, n long")
+                   .groupBy("lang", "word").agg(F.sum("n").alias("n")), "frequent-words")
+    of_lang = F.broadcast(least.where("word is null").where(F.col("n") >= least_words)
+                          .select("lang", F.col("n").alias("words")))
+    found = (least.where("word is not null").join(of_lang, "lang")
+             .where(F.col("n") >= common_share / 2 * F.col("words")).select("word").distinct().collect())
     vocabulary = {word: i for i, word in enumerate(sorted(r.word for r in found))}
     size = len(vocabulary)
 

@@ -5,6 +5,7 @@ import itertools
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -251,6 +252,29 @@ def test_pages_are_laid_out():
     assert html_text.render("<div>" * 5_000 + "deep") == "deep"
 
 
+def test_hostile_pages_take_seconds_and_keep_their_text():
+    """Made-up pages of half a megabyte with unclosed quotes and tags, long cells and wide spans."""
+    started = time.monotonic()
+    assert html_text.render('<a "' * 120_000) == '<a "' * 120_000
+    assert html_text.render('<a ">' * 100_000 + "'end") == "'end"
+    assert html_text.render("<div>" * 50_000 + "</p>" * 50_000 + "deep") == "deep"
+    assert html_text.render("<p><table><tr><td>" + "<div>" * 30_000 + "</p>" * 30_000 + "in</table>") == "in"
+    for row in ("<tr><td>a<td>b", "<tr><td colspan=999>a<td>b"):
+        text = html_text.render("<table>" + row * 20_000 + "<tr><td>" + "x" * 50_000 + "<td>z</table>")
+        assert len(text) < 1_000_000 and text.count("a") == text.count("b") == 20_000 and "x" * 50_000 in text
+    text = html_text.render("<table><tr>" + "<td>abc" * 8_000 + "<td>" + "x<br>" * 8_000 + "</table>")
+    assert len(text) < 1_000_000 and text.count("abc") == text.count("x") == 8_000
+    assert time.monotonic() - started < 60
+
+
+def test_common_words_do_not_depend_on_how_documents_are_dealt(spark):
+    docs = documents(spark, [(i, prose(i, 100) + f" own{i} own{i} only{i}") for i in range(300)])
+    whole = quality_rules.language_references(docs.coalesce(1))["en"]
+    thin = quality_rules.language_references(docs.repartition(100))["en"]
+    assert whole.vocabulary == thin.vocabulary and len(whole.vocabulary) > 5
+    assert (whole.words == thin.words).all() and (whole.characters == thin.characters).all()
+
+
 def test_only_hidden_elements_are_left_out():
     assert html_text.render("""<p title="A hidden gem">one<div class="menu hidden wide">two</div>
         <div data-style="display:none" title='a style="display:none"'>three</div><p HIDDEN>no<p hidden="">no
