@@ -32,7 +32,8 @@ FREQUENT = 200_000
 BLOCK = 2048  # words and endings exchanged by one task
 ENDINGS = 1 << 16
 _HISTORY = 5.0  # weight of a class's overall share beside what follows the class before
-_FLUSH = 250_000  # different words or pairs that a task counts before handing them on
+_FLUSH = 500_000  # different words that a task counts before handing them on
+_PAIRS = 1_500_000  # pairs, different within a batch, that a task holds before it adds them up
 _BATCH_BYTES = 1_500_000  # of text turned into numbers at once
 
 
@@ -95,23 +96,24 @@ class Numbers(dict):
 def count_pairs(docs: DataFrame, numbers: Numbers) -> DataFrame:
     """(before, after, n) of neighbouring words by number. Each text starts after an end."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        held: list[tuple[np.ndarray, np.ndarray]] = []
         for batch in batches:
             for part in _small_batches(batch, 0):
                 after, _ = numbers.of([words_of(t) for t in part.column(0).to_pylist()])
                 before = np.concatenate([[0], after[:-1]])
-                new, n = np.unique(before << 32 | after, return_counts=True)
-                pairs, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
-                counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
-                if len(pairs) > _FLUSH:
-                    yield _pair_rows(pairs, counts)
-                    pairs, counts = pairs[:0], counts[:0]
-        yield _pair_rows(pairs, counts)
+                held.append(np.unique(before << 32 | after, return_counts=True))
+                if sum(len(pairs) for pairs, _ in held) > _PAIRS:
+                    yield _pair_rows(held)
+                    held = []
+        if held:
+            yield _pair_rows(held)
     return (docs.where("train").select("text").mapInArrow(count, "before int, after int, n long")
             .groupBy("before", "after").agg(F.sum("n").alias("n")))
 
 
-def _pair_rows(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+def _pair_rows(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    pairs, place = np.unique(np.concatenate([p for p, _ in held]), return_inverse=True)
+    counts = np.bincount(place, np.concatenate([n for _, n in held]), len(pairs)).astype(np.int64)
     return pa.RecordBatch.from_arrays(
         [pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
          pa.array(counts)], ["before", "after", "n"])
