@@ -144,7 +144,8 @@ def test_cohort_writer_resumes_without_repeats(spark, tiny_dir, scratch_dir):
     got = {r.subject_id: r.n for r in written.groupBy("subject_id").count()
            .withColumnRenamed("count", "n").collect()}
     assert got == per_subject
-    files = written.groupBy("subject_id").agg(F.countDistinct(F.input_file_name()).alias("n"))
+    files = written.select("subject_id", "_metadata.file_path").groupBy("subject_id").agg(
+        F.countDistinct("file_path").alias("n"))
     assert {r.n for r in files.collect()} == {1}
 
 
