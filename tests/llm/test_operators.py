@@ -133,7 +133,7 @@ def test_shards_are_even_and_can_be_undone(spark):
 def test_url_rules_match_a_scan_of_all_rules(spark):
     rng = random.Random(2)
     hosts = ["org", "example.org", "a.example.org", "com", "x.com", "notexample.org", "example.org.com", ""]
-    rules = {(rng.choice(hosts[:5]), rng.choice(["/", "/a", "/a/b", "/en/"])): rng.choice(["allow", "block"])
+    rules = {(rng.choice(hosts[:5]), rng.choice(["", "/", "/a", "/a/b", "/en/"])): rng.choice(["allow", "block"])
              for _ in range(12)}
     urls = [f"https://{rng.choice(['', 'www.', 'A.'])}{rng.choice(hosts)}{rng.choice(['', '/', '/a/b?x', '/en/#t', '/ab'])}"
             for _ in range(300)] + [None, "", "no scheme/a", "http://", "x://ORG/a://b"]
