@@ -28,7 +28,8 @@ def _spread_join(links: DataFrame, key: str, lowest: DataFrame) -> DataFrame:
     copies = lowest.select(F.col("node").alias(key), "low",
                            F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))).alias("_salt"))
     salted = links.withColumn("_salt", F.pmod(F.hash("child", "parent"), F.lit(_SALTS)))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    # There are 16 times more copies than the size that a broadcast is chosen by tells.
+    return salted.join(copies.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def _lowest_parent(links: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from riskscope.operators import graph
 from riskscope.operators.graph import co_reported_groups
 
 
@@ -73,3 +74,10 @@ def test_groups_on_tables(spark, tiny_dir):
         f"SELECT case_id, subject_id FROM '{tiny_dir}/reports.parquet'").fetchall()
     got = {r.subject_id: (r.group_id, r.group_size) for r in job(spark, tiny_dir).collect()}
     assert got == brute_force_groups(subjects, memberships)
+
+
+def test_copies_for_hot_nodes_are_not_broadcast(spark, capsys):
+    links = spark.createDataFrame([(2, 1), (3, 1)], "child long, parent long")
+    graph._spread_join(links, "child", graph._lowest_parent(links)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
