@@ -5,6 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from riskscope.streaming import report_candidates
 from riskscope.operators.history import quarantined_history, usable_history
 from riskscope.operators.lateness import daily_report_counts, flag_late_reports
 from riskscope.operators.profiles import candidates
@@ -104,3 +105,10 @@ def test_daily_reports_equal_the_batch_job_after_a_restart(spark, tiny_dir, scra
     late = spark.read.parquet(f"{out}/late").drop("batch_id")
     assert multiset(late) == multiset(flagged.where("late").drop("late").select(late.columns))
     assert spark.read.parquet(f"{out}/counts").select("batch_id").distinct().count() == 2
+
+
+def test_people_and_case_scores_are_not_broadcast_for_each_batch(spark, tiny_dir, capsys):
+    tables = load_sources(spark, tiny_dir)
+    report_candidates.stream_candidates(tables.reports, tables).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert sum("SortMergeJoin" in line for line in joins) >= 2
