@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from riskscope.schema import OUTCOME_HISTORY
 
 CORRUPT_COLUMN = "_corrupt_record"
+ROWS_PER_FILE = 500_000
 
 
 def header_columns(spark: SparkSession, path: str) -> list[str]:
@@ -53,8 +54,11 @@ def count_unparsed_lines(rows: DataFrame) -> int:
     return rows.where(F.col(CORRUPT_COLUMN).isNotNull()).count()
 
 
-def write_history_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, keeping leading and trailing spaces (Spark trims by default)."""
-    (df.write.mode("overwrite").option("header", "true")
+def write_history_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write CSV with a header, keeping leading and trailing spaces (Spark trims by default).
+
+    A file is later read by one task, so none gets more than ``rows_per_file`` rows.
+    """
+    (df.write.mode("overwrite").option("header", "true").option("maxRecordsPerFile", rows_per_file)
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .option("escape", '"').csv(path))

@@ -27,6 +27,15 @@ def test_history_csv_round_trip(spark, tiny_dir, scratch_dir):
     assert empty_as_null.exceptAll(got).count() == 0
 
 
+def test_history_csv_comes_in_files_of_few_rows(spark, scratch_dir):
+    schema = "option_id int, reoffended string"
+    rows = spark.createDataFrame([(i, "Ja\nNee") for i in range(25)], schema).coalesce(1)
+    path = os.path.join(scratch_dir, "csv-parts")
+    write_history_csv(rows, path, rows_per_file=10)
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 3
+    assert sorted(r.option_id for r in read_history_csv(spark, path).collect()) == list(range(25))
+
+
 def test_history_csv_by_header_name_and_bad_lines(spark, scratch_dir):
     path = os.path.join(scratch_dir, "csv2")
     os.makedirs(path)
