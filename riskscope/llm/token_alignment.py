@@ -38,6 +38,7 @@ BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 STRETCH = 4096  # bytes of a text merged by one pair of pointers
 _BATCH_BYTES = 700_000  # of text tokenized at once
+_LINKS = 500_000  # counted or weighed at once
 _MARK = "▁"
 # How byte-level models of this family divide text before merging.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -216,12 +217,24 @@ def _kinds(batch: pa.RecordBatch, a: str, b: str) -> np.ndarray:
     return of_a << 32 | of_b
 
 
+def _few_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``_LINKS`` links, or of one row with more."""
+    for batch in batches:
+        ends = np.cumsum(np.diff(batch.column("link_a").offsets.to_numpy()), dtype=np.int64)
+        first = 0
+        while first < batch.num_rows:
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + _LINKS, "right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def link_counts(aligned: DataFrame) -> DataFrame:
     """(link_a, link_b, n, best): how often each two ids are linked, and whether no other id is
     linked to the B id more often."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        for batch in batches:
+        for batch in _few_links(batches):
             new, n = np.unique(_kinds(batch, "link_a", "link_b"), return_counts=True)
             kinds, place = np.unique(np.concatenate([kinds, new]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(kinds)).astype(np.int64)
@@ -251,7 +264,7 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str) -> DataFra
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, n, best = table.value
-        for batch in batches:
+        for batch in _few_links(batches):
             place = np.searchsorted(known, _kinds(batch, "link_a", "link_b"))
             links = np.diff(batch.column("link_a").offsets.to_numpy()).astype(np.int64)
             edges = np.concatenate([[0], np.cumsum(links)])

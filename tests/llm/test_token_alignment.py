@@ -5,6 +5,7 @@ import os
 import random
 from collections import Counter
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -83,3 +84,12 @@ def test_odd_and_empty_tables(spark):
     assert rows.count() == docs.count()
     assert {(r.n_a, r.groups_sha256) for r in rows.where("doc_id = 2").collect()} == {(0, "")}
     assert token_alignment.align_documents(docs.limit(0), *model_paths()).count() == 0
+
+
+def test_links_are_worked_on_in_bounded_batches(monkeypatch):
+    monkeypatch.setattr(token_alignment, "_LINKS", 5)
+    links = [[1] * n for n in (2, 3, 1, 0, 12, 0, 4, 1, 1)]
+    whole = pa.RecordBatch.from_pydict({"link_a": pa.array(links, pa.list_(pa.int32()))})
+    parts = [b.column(0).to_pylist() for b in token_alignment._few_links(iter([whole.slice(1), whole.slice(0, 0)]))]
+    assert sum(parts, []) == links[1:]
+    assert all(len(part) == 1 or sum(map(len, part)) <= 5 for part in parts)
