@@ -38,6 +38,13 @@ def test_a_forest_draws_rows_and_inputs_anew_for_each_tree(rows, monkeypatch):
     assert grow_forest(rows, settings).toDebugString.splitlines()[1:] == whole.toDebugString.splitlines()[1:]
 
 
+def test_inputs_counted_two_at_a_time_give_the_same_forest(rows, monkeypatch):
+    settings = RandomForestClassifier(numTrees=10, maxDepth=4, seed=5, featureSubsetStrategy="onethird")
+    one_by_one = grow_forest(rows, settings)
+    monkeypatch.setattr(forest_growth, "_PAIRED_ROWS", 1)
+    assert grow_forest(rows, settings).toDebugString.splitlines()[1:] == one_by_one.toDebugString.splitlines()[1:]
+
+
 def test_a_forest_without_rows_is_refused(rows):
     with pytest.raises(ValueError, match="rows"):
         grow_forest(rows.where("label > 1"), RandomForestClassifier(numTrees=1))
