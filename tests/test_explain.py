@@ -8,6 +8,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from riskscope.operators import explain
 from riskscope.operators.explain import forest_leaves, forest_nodes, with_contributions
 from riskscope.operators.forest import FEATURES_COL, ForestParams, fit_outcome_model
 from riskscope.plans.explained import explained_suggestions
@@ -65,3 +66,20 @@ def test_explanations_add_up_to_the_lowest_risk(spark, tiny_dir):
     for subject, rows in found.groupby("subject_id"):
         assert rows.risk.iloc[0] == pytest.approx(lowest[subject][0], abs=1e-9)
         assert rows.base.iloc[0] + rows.contribution.sum() == pytest.approx(rows.risk.iloc[0], abs=1e-9)
+
+
+def test_looked_up_contributions_equal_those_of_each_row(monkeypatch):
+    draw = np.random.default_rng(4)
+    trees = {}
+    for tree in range(30):
+        side = [[float(n), 40.0 - n] for n in draw.integers(1, 40, 4)]
+        both = [np.add(*side[:2]).tolist(), np.add(*side[2:]).tolist()]
+        trees[tree] = {i: {"leftChild": 2 * i + 1 if i < 3 else -1, "rightChild": 2 * i + 2, "impurityStats": stats, "split": {
+            "featureIndex": int(draw.integers(3)), "leftCategoriesOrThreshold": [draw.integers(1, 8) / 8]}}
+            for i, stats in enumerate([np.add(*both).tolist(), *both, *side])}
+    rows = draw.integers(0, 9, (300, 3)) / 8  # many values equal a threshold
+    rows[:20, 1] = np.nan
+    leaves = forest_leaves(trees, 1, 3)
+    found = leaves.contributions(rows)
+    monkeypatch.setattr(explain, "_TABLE", 0)
+    assert found == pytest.approx(leaves.contributions(rows), abs=1e-12)
