@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from riskscope.schema import CANDIDATE_COLUMNS, MODEL_TYPES
 
 CANDIDATE_SCHEMA = T.StructType([T.StructField(c, MODEL_TYPES[c]) for c in CANDIDATE_COLUMNS])
+_FILE_ROWS = 500_000
 NOT_A_RECORD = "not_a_record"
 WRONG_LENGTH = "wrong_number_of_fields"
 _SHAPES = {"int": r"^-?[0-9]+$", "bigint": r"^-?[0-9]+$", "date": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"}
@@ -30,9 +31,11 @@ class Extract:
 
 
 def write_extract(rows: DataFrame, path: str) -> None:
-    """Write rows as records, one line each."""
+    """Write rows as records, one line each, in compressed files of at most ``_FILE_ROWS`` records, since
+    such a file is read by one task."""
     fields = F.array(*[F.col(f"`{c}`").cast("string") for c in rows.columns])
-    rows.select(F.to_json(fields).alias("value")).write.text(path)
+    (rows.select(F.to_json(fields).alias("value")).write.option("maxRecordsPerFile", _FILE_ROWS)
+     .text(path, compression="gzip"))
 
 
 def _typed(text: Column, field: T.StructField) -> Column:

@@ -1,6 +1,8 @@
 """Candidate rows through records without column names, and records that don't fit."""
 
+import gzip
 import json
+from pathlib import Path
 
 from riskscope.plans.profiles import candidates
 from riskscope.sources import extract
@@ -44,3 +46,10 @@ def test_every_record_is_loaded_or_set_aside(spark):
 def test_an_empty_delivery_gives_an_empty_table(spark):
     found = extract.read_extract(spark.createDataFrame([], "value string"))
     assert found.rows.count() == 0 and found.rows.columns == list(extract.CANDIDATE_COLUMNS)
+
+
+def test_records_are_written_to_compressed_files_of_bounded_length(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(extract, "_FILE_ROWS", 10)
+    extract.write_extract(spark.range(0, 45, 1, 1), f"{scratch_dir}/records")
+    files = list(Path(f"{scratch_dir}/records").glob("part-*"))
+    assert sorted(len(gzip.open(f).readlines()) for f in files) == [5, 10, 10, 10, 10]
