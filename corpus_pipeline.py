@@ -15,6 +15,8 @@ from riskscope.llm import decontamination, piece_encoding, quality_rules, simhas
 from riskscope.llm.tables import read
 from riskscope.session import stored
 
+PASSAGE = 256  # bytes; over 50 words of prose are hardly ever shorter
+
 
 def keep_running_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
@@ -27,8 +29,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Take passages of 400 bytes or more that occur more than once out of the texts."""
-    left = suffix_dedup.without_repeats(docs)
+    """Take passages of ``PASSAGE`` bytes or more that occur more than once out of the texts."""
+    left = suffix_dedup.without_repeats(docs, PASSAGE)
     return left.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

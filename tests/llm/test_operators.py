@@ -335,3 +335,12 @@ def test_corpus_pipeline_on_a_small_corpus(spark, tmp_path):
     assert not decoded.keys() & {30, 31, 34, 35, 36}
     assert not any(passage in text or item in text for text in decoded.values())
     assert decoded[0] == texts[0]
+
+
+def test_passages_of_over_fifty_words_are_cut_out_of_all_texts(spark):
+    passage = prose(98, 65)
+    assert 256 <= len(passage.encode()) < 400
+    own = [prose(i, 150) for i in range(3)]
+    docs = documents(spark, [(i, f"{text} {passage}") for i, text in enumerate(own[:2])] + [(2, own[2])])
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert [left[i].strip() for i in range(3)] == own
