@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.linalg import Vectors
 
 from riskscope.operators import forest_growth
-from riskscope.operators.forest_growth import grow_forest
+from riskscope.operators.forest_growth import grow_forest, grow_forests
 
 
 @pytest.fixture(scope="module")
@@ -45,6 +45,18 @@ def test_inputs_counted_two_at_a_time_give_the_same_forest(rows, monkeypatch):
     assert grow_forest(rows, settings).toDebugString.splitlines()[1:] == one_by_one.toDebugString.splitlines()[1:]
 
 
+def test_forests_of_several_depths_are_grown_as_one(rows, monkeypatch):
+    levels, count = [], forest_growth._count_labels
+    monkeypatch.setattr(forest_growth, "_count_labels", lambda *args: levels.append(args[3]) or count(*args))
+    settings = RandomForestClassifier(numTrees=10, seed=5)
+    made = grow_forests(rows, settings, [2, 6])
+    assert levels == list(range(6))
+    for depth, forest in zip([2, 6], made):
+        alone = grow_forest(rows, settings.copy({settings.maxDepth: depth}))
+        assert forest.toDebugString.splitlines()[1:] == alone.toDebugString.splitlines()[1:]
+        assert forest.getMaxDepth() == depth
+
+
 def test_a_forest_without_rows_is_refused(rows):
     with pytest.raises(ValueError, match="rows"):
         grow_forest(rows.where("label > 1"), RandomForestClassifier(numTrees=1))
